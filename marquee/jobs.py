@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import loads, reports
+from marquee.operators import constraints
+from marquee.plans import estimates, feed_quality, loads, reports, summaries
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
 from marquee.sources.feed import read_table
 
@@ -97,3 +98,103 @@ def orphan_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_without_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.movies_without_genres(_movies(spark, data_dir), _genres(spark, data_dir))
+
+
+# Feed quality.
+
+def first_line_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.first_line_per_id(_feed(spark, data_dir))
+
+
+def parse_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.parse_genre_lists(_feed(spark, data_dir))
+
+
+def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.duplicate_id_report(_feed(spark, data_dir))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.feed_rejects(_feed(spark, data_dir))
+
+
+def load_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.load_loss_funnel(spark, _feed(spark, data_dir))
+
+
+def shifted_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.shifted_row_report(_feed(spark, data_dir))
+
+
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.feed_column_profile(_feed(spark, data_dir))
+
+
+def genre_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.genre_name_conflicts(_feed(spark, data_dir))
+
+
+def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.language_summary(_feed(spark, data_dir))
+
+
+# Constraint checks.
+
+def movies_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.constraint_report(_movies(spark, data_dir), constraints.MOVIES)
+
+
+def genres_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.constraint_report(_genres(spark, data_dir), constraints.GENRES)
+
+
+# Analytics over the stored tables.
+
+def genre_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_profit_summary(_genres(spark, data_dir), _movies(spark, data_dir))
+
+
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_rating_summary(_genres(spark, data_dir), _movies(spark, data_dir))
+
+
+def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.release_year_summary(_movies(spark, data_dir))
+
+
+def genre_by_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_by_year_counts(_genres(spark, data_dir), _movies(spark, data_dir))
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_cooccurrence(_genres(spark, data_dir))
+
+
+def roi_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.roi_ranking(_movies(spark, data_dir))
+
+
+def weighted_rating_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.weighted_rating_ranking(_movies(spark, data_dir))
+
+
+def duplicate_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.duplicate_title_candidates(_movies(spark, data_dir))
+
+
+# Estimates.
+
+def approx_distinct_ids_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_ids_per_file(_feed(spark, data_dir))
+
+
+def approx_profit_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_profit_quantiles_by_genre(_genres(spark, data_dir), _movies(spark, data_dir))
+
+
+def approx_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_genres(_feed(spark, data_dir))
+
+
+def approx_median_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_median_rating_by_year(_movies(spark, data_dir))

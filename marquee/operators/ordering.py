@@ -25,6 +25,12 @@ def top_k(df: DataFrame, order: Sequence, k: int) -> DataFrame:
     return df.orderBy(*_cols(order)).limit(k)
 
 
+def top_k_ranked(df: DataFrame, order: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows with their 1-based rank. Only the k kept rows are ranked."""
+    kept = top_k(df, order, k)
+    return kept.withColumn(rank_col, F.row_number().over(Window.orderBy(*_cols(order))))
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, k: int,
                   rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows of every group in the given order, optionally with their rank."""
