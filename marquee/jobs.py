@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import constraints
-from marquee.plans import estimates, feed_quality, loads, reports, summaries
+from marquee.plans import estimates, feed_quality, loads, merges, refresh, reports, summaries
+from marquee.session import scratch_path
+from marquee.sources import jdbc, landing
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
 from marquee.sources.feed import read_table
 
@@ -198,3 +200,60 @@ def approx_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_median_rating_by_year(_movies(spark, data_dir))
+
+
+# Fetching, landing and refreshing. Jobs that write put their output under the session's
+# checkpoint folder, in a fresh folder per run.
+
+def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.fetch_sources(read_table(spark, data_dir, "source_manifest"), timeout=5.0)
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.fetch_outcomes(read_table(spark, data_dir, "fetch_attempts"))
+
+
+def land_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    dest = scratch_path(spark, "landing")
+    return refresh.land_raw_objects(read_table(spark, data_dir, "fetch_attempts"), dest)
+
+
+def parse_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    dest = scratch_path(spark, "landing")
+    return refresh.parse_landed_csv(spark, read_table(spark, data_dir, "fetch_attempts"), dest)
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = scratch_path(spark, "warehouse")
+    return refresh.refresh_all(spark, read_table(spark, data_dir, "fetch_attempts"), warehouse)
+
+
+def _embedded_database(spark: SparkSession) -> str:
+    # An in-memory database inside the Spark JVM: reachable from executors in local mode only.
+    return f"jdbc:derby:memory:{scratch_path(spark, 'db').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+
+
+def movies_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = loads.movies_load(_feed(spark, data_dir)).table
+    return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_movies",
+                               constraints.MOVIES, jdbc.MOVIES_TARGET)
+
+
+def genres_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = loads.genres_load(_feed(spark, data_dir)).table
+    return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_genres",
+                               constraints.GENRES, jdbc.GENRES_TARGET)
+
+
+# Merges with the stored tables.
+
+def movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.movies_upsert(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)
+
+
+def genres_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.genres_upsert(_genres(spark, data_dir), loads.genres_load(_feed(spark, data_dir)).table)
+
+
+def movies_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.movies_snapshot_diff(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)

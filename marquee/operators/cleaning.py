@@ -86,7 +86,7 @@ def violates_movie_constraints() -> F.Column:
 def to_movie_rows(winners: DataFrame) -> DataFrame:
     """Stored movie columns of surviving lines: 32-bit floats, formatted 64-bit profit."""
     return winners.select(
-        id_number(F.col("id")).cast("int").alias("id_movies"),
+        id_number(F.col("id")).try_cast("int").alias("id_movies"),
         F.col("title"),
         F.col("_revenue").cast("float").alias("revenue"),
         F.col("_budget").cast("float").alias("budget"),
