@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import constraints
-from marquee.plans import estimates, feed_quality, loads, merges, refresh, reports, summaries
+from marquee.plans import estimates, feed_quality, learning, loads, merges, refresh, reports, summaries
 from marquee.session import scratch_path
 from marquee.sources import jdbc, landing
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
@@ -184,6 +184,14 @@ def duplicate_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.duplicate_title_candidates(_movies(spark, data_dir))
 
 
+def genre_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_components(_genres(spark, data_dir))
+
+
+def genre_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_pagerank(_genres(spark, data_dir))
+
+
 # Estimates.
 
 def approx_distinct_ids_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,3 +265,18 @@ def genres_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.movies_snapshot_diff(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)
+
+
+# Learned reports.
+
+def movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.movie_clusters(_movies(spark, data_dir))
+
+
+def profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = learning.profitability_classifier(_feed(spark, data_dir), model_path=scratch_path(spark, "model"))
+    return run.predictions
+
+
+def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.revenue_regression(_movies(spark, data_dir), _genres(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee._shipping import ship_by_value
 from marquee.functions.money import profit_cents
 from marquee.functions.patterns import release_year
+from marquee.operators.graph import connected_components, pagerank
 from marquee.operators.ordering import top_k_ranked
 from marquee.plans.reports import movie_genre_join
 
@@ -154,3 +155,26 @@ def duplicate_title_candidates(movies: DataFrame) -> DataFrame:
         )
         .where(F.col("n_ids") >= 2)
     )
+
+
+def genre_components(genres: DataFrame) -> DataFrame:
+    """Connected components of the genre graph (two genres linked when a movie lists both)."""
+    vertices = genres.select(F.col("id_genres").alias("id")).distinct()
+    edges = genre_pairs(genres).select(F.col("genre_a").alias("src"), F.col("genre_b").alias("dst")).distinct()
+    labels = connected_components(vertices, edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(
+        F.col("id").alias("id_genres"), F.col("label").alias("component"), "component_size"
+    )
+
+
+def genre_pagerank(genres: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """PageRank of genres in the co-occurrence graph, edges weighted by shared movies."""
+    vertices = genres.select(F.col("id_genres").alias("id")).distinct()
+    pairs = genre_cooccurrence(genres)
+    edges = pairs.select(
+        F.col("genre_a").alias("src"), F.col("genre_b").alias("dst"), F.col("n_movies").cast("double").alias("weight")
+    )
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    ranks = pagerank(vertices, edges, damping=damping, tol=tol)
+    return ranks.select(F.col("id").alias("id_genres"), F.col("rank").alias("pagerank"))
