@@ -45,7 +45,7 @@ def _lines(feed: DataFrame, columns, order, distinct: bool) -> DataFrame:
     return nullify_columns(selected, columns)
 
 
-def movie_rejects(feed: DataFrame, order=FEED_ORDER) -> DataFrame:
+def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False) -> DataFrame:
     """Every distinct line the movies load discards, with the first step that removes it."""
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=True))
     row_rejects = classified.where(F.col("reason").isNotNull())
@@ -54,21 +54,25 @@ def movie_rejects(feed: DataFrame, order=FEED_ORDER) -> DataFrame:
     duplicates = survivors.join(winners.select(*order), list(order), "left_anti").withColumn(
         "reason", F.lit("duplicate_id")
     )
-    constraint = winners.where(violates_movie_constraints()).withColumn("reason", F.lit("constraint"))
+    constraint = winners.where(violates_movie_constraints(store_limits)).withColumn("reason", F.lit("constraint"))
     cols = [*order, "id", "reason"]
     return row_rejects.select(*cols).unionByName(duplicates.select(*cols)).unionByName(constraint.select(*cols))
 
 
-def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER) -> LoadResult:
+def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER,
+                store_limits: bool = False) -> LoadResult:
     """Clean the raw feed into the movies table: first valid line per id wins.
 
+    ``store_limits`` also sets aside winners whose release date or profit text exceeds the stored
+    table's column lengths (see :func:`violates_movie_constraints`).
+
     Copies of a line need no separate pass: the first-per-id step keeps one line per id whatever
     the number of copies, and its partial group limit runs before the shuffle.
     """
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
     winners = first_per_key(classified.where(F.col("reason").isNull()), ["_id_key"], order)
-    table = to_movie_rows(winners.where(~violates_movie_constraints()))
-    rejects = movie_rejects(feed, order)
+    table = to_movie_rows(winners.where(~violates_movie_constraints(store_limits)))
+    rejects = movie_rejects(feed, order, store_limits)
     if on_error == "fail":
         bad = rejects.where(F.col("reason").isin(list(BAD_ROW_STEPS)))
         if not bad.isEmpty():

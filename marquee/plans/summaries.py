@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee._shipping import ship_by_value
 from marquee.functions.money import profit_cents
@@ -135,7 +136,7 @@ def normalize_title(title):
     return _SPACES.sub(" ", unicodedata.normalize("NFKC", title).casefold()).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def title_key(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title, na_action="ignore")
 
