@@ -71,8 +71,10 @@ def parse_genre_lists(feed: DataFrame) -> DataFrame:
 
 def valid_genre_elements(feed: DataFrame) -> DataFrame:
     """All elements of valid parsed cells of all distinct lines: ``src_file, src_row, id, name``."""
-    cells = parse_genre_lists(feed).where(F.col("valid"))
-    return cells.select("src_file", "src_row", F.inline(F.col("parsed")))
+    cells = parse_genre_lists(feed)
+    # The outer form keeps Spark from inferring a filter that would re-run the parser below it.
+    elements = cells.select("src_file", "src_row", F.inline_outer(F.col("parsed")))
+    return elements.where(F.col("id").isNotNull())
 
 
 def duplicate_id_report(feed: DataFrame) -> DataFrame:

@@ -45,18 +45,34 @@ def _lines(feed: DataFrame, columns, order, distinct: bool) -> DataFrame:
     return nullify_columns(selected, columns)
 
 
+def _first_survivors(classified: DataFrame, order) -> DataFrame:
+    """Per id, its first line in feed order among the lines that pass (reason NULL).
+
+    All lines of an id are ranked with passing lines first, and the rank filter runs after the
+    window. Filtering on the reason before the window would make Spark push the filter below the
+    classification and evaluate every rule twice.
+    """
+    ranked = first_per_key(classified, ["_id_key"], [F.col("reason").isNull().desc(), *order])
+    return ranked.where(F.col("reason").isNull())
+
+
 def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False) -> DataFrame:
-    """Every distinct line the movies load discards, with the first step that removes it."""
+    """Every distinct line the movies load discards, with the first step that removes it.
+
+    Each line is joined (on its line key, which spreads evenly) to the winner marks of its id, so
+    no step needs all lines of one id in one task.
+    """
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=True))
-    row_rejects = classified.where(F.col("reason").isNotNull())
-    survivors = classified.where(F.col("reason").isNull())
-    winners = first_per_key(survivors, ["_id_key"], order)
-    duplicates = survivors.join(winners.select(*order), list(order), "left_anti").withColumn(
-        "reason", F.lit("duplicate_id")
+    winners = _first_survivors(classified, order).select(
+        *order, (~violates_movie_constraints(store_limits)).alias("_stored")
+    )
+    marked = classified.join(winners, list(order), "left")
+    reason = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("_stored").isNull(), F.lit("duplicate_id"))
+        .when(~F.col("_stored"), F.lit("constraint"))
     )
-    constraint = winners.where(violates_movie_constraints(store_limits)).withColumn("reason", F.lit("constraint"))
-    cols = [*order, "id", "reason"]
-    return row_rejects.select(*cols).unionByName(duplicates.select(*cols)).unionByName(constraint.select(*cols))
+    return marked.select(*order, "id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER,
@@ -70,7 +86,7 @@ def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER,
     the number of copies, and its partial group limit runs before the shuffle.
     """
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
-    winners = first_per_key(classified.where(F.col("reason").isNull()), ["_id_key"], order)
+    winners = _first_survivors(classified, order)
     table = to_movie_rows(winners.where(~violates_movie_constraints(store_limits)))
     rejects = movie_rejects(feed, order, store_limits)
     if on_error == "fail":
