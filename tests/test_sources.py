@@ -1,5 +1,7 @@
 """Landing, CSV parsing, stored tables, constraint checks and JDBC export."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,30 @@ def test_genres_fail_mode_aborts(spark):
     with pytest.raises(loads.LoadError):
         loads.genres_load(feed, on_error="fail")
     assert loads.genres_load(feed).rejects.first()["reason"] == "duplicate_genre"
+
+
+def test_landed_objects_parse_like_python_csv(spark, data_root, scratch):
+    import csv
+    import io
+
+    from marquee.functions.missing import MISSING_TOKENS
+
+    attempts = spark.read.parquet(f"{data_root}/sf0.01/fetch_attempts.parquet")
+    chosen = {r["object_key"]: r["body"] for r in landing.choose_landing(attempts).collect()}
+    got = refresh.parse_landed_csv(spark, attempts, f"{scratch}/landing").collect()
+    by_key = defaultdict(list)
+    for r in got:
+        by_key[r["object_key"]].append(r)
+    assert set(by_key) == set(chosen)
+    for key, body in chosen.items():
+        records = [rec for rec in csv.reader(io.StringIO(body, newline=""), delimiter=";") if rec]
+        header, data = records[0], records[1:]
+        names = [name or f"_c{i}" for i, name in enumerate(header)]
+        expected = [
+            {n: (None if v in MISSING_TOKENS else v) for n, v in zip(names, rec)} for rec in data if len(rec) <= len(names)
+        ]
+        rows = sorted(by_key[key], key=lambda r: r["record_no"])
+        assert len(rows) == len(expected), key
+        for row, exp in zip(rows, expected):
+            for name in names:
+                assert row[name] == exp.get(name), (key, row["record_no"], name)
