@@ -46,17 +46,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFr
 
 
 def number_in_order(df: DataFrame, group_col: str, seq_col: str, out: str = "row_no",
-                    bucket_size: int = 1 << 20) -> DataFrame:
+                    bucket_size: int = 1 << 20, keys: DataFrame | None = None) -> DataFrame:
     """Add the 1-based position of each row when all rows are sorted by ``(group_col, seq_col)``.
 
-    ``(group_col, seq_col)`` must be unique and ``seq_col`` integral. Rows are cut into buckets of
-    ``bucket_size`` consecutive ``seq_col`` values per group; the bucket sizes (a small table) give
-    each bucket its offset by a running sum, and rows are numbered within their bucket. No window
-    ever holds more than ``bucket_size`` rows, however large one group is.
+    ``(group_col, seq_col)`` must be unique in ``df`` and ``seq_col`` integral. Rows are cut into
+    buckets of ``bucket_size`` consecutive ``seq_col`` values per group; the bucket sizes (a small
+    table) give each bucket its offset by a running sum, and rows are numbered within their bucket.
+    No window ever holds more than ``bucket_size`` rows, however large one group is.
+
+    ``keys`` may supply the ``(group_col, seq_col)`` pairs from a narrower source (repeats allowed),
+    so the bucket sizes are counted without recomputing ``df``.
     """
-    bucket = F.floor(F.col(seq_col) / F.lit(bucket_size)).alias("_bucket")
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    def bucket_of(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_bucket", F.floor(F.col(seq_col) / F.lit(bucket_size)))
+
+    with_bucket = bucket_of(df)
+    if keys is None:
+        sizes = with_bucket.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        sizes = bucket_of(keys.select(group_col, seq_col)).groupBy(group_col, "_bucket").agg(
+            F.count_distinct(seq_col).alias("_n")
+        )
     before = Window.orderBy(group_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         group_col, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")

@@ -47,7 +47,7 @@ def feed_lines(feed: DataFrame, columns=LOAD_COLUMNS, extra=("landed_at",), dist
 def normalize_raw_feed(feed: DataFrame) -> DataFrame:
     """Distinct lines with the eight load columns, tokens as NULL, and their 1-based feed order."""
     lines = feed_lines(feed)
-    numbered = number_in_order(lines, "src_file", "src_row", out="feed_order")
+    numbered = number_in_order(lines, "src_file", "src_row", out="feed_order", keys=feed.select(*LINE_KEY))
     return numbered.select(
         "src_file", "src_row", "landed_at", "feed_order", *LOAD_COLUMNS
     )
