@@ -55,11 +55,14 @@ def _fetcher(timeout: float):
 
 
 def fetch_sources(manifest: DataFrame, partitions: int | None = None, timeout: float = 10.0) -> DataFrame:
-    """Fetch every enabled source's URI on the executors; one outcome row per source."""
+    """Fetch every enabled source's URI on the executors; one outcome row per source.
+
+    Sources are spread over ``partitions`` tasks (by default the cluster's parallelism) so that
+    downloads run side by side rather than one after another in a single task.
+    """
     enabled = manifest.where(F.col("enabled")).select("source_id", "uri", "object_key")
-    if partitions:
-        enabled = enabled.repartition(partitions)
-    return enabled.mapInPandas(_fetcher(timeout), FETCH_SCHEMA)
+    count = partitions or manifest.sparkSession.sparkContext.defaultParallelism
+    return enabled.repartition(count, "source_id").mapInPandas(_fetcher(timeout), FETCH_SCHEMA)
 
 
 def choose_landing(attempts: DataFrame) -> DataFrame:
