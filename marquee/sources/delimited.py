@@ -37,12 +37,18 @@ def export_schema(columns=EXPORT_COLUMNS) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_landed(spark: SparkSession, path: str, columns=EXPORT_COLUMNS) -> ParsedObjects:
-    """Parse every landed object under ``path`` (laid out as ``object_key=<key>/``)."""
+def read_delimited(spark: SparkSession, path: str, columns=EXPORT_COLUMNS, sep: str = ";",
+                   group_col: str | None = None) -> ParsedObjects:
+    """Parse delimited text files under ``path`` with an explicit all-string schema.
+
+    ``columns`` names the header fields in order (blank header fields as ``_c<position>``). Records
+    are numbered from 1 per file, or per value of ``group_col`` (a partition column of the layout)
+    when given. Records with more fields than ``columns`` go to ``rejected``.
+    """
     raw = (
         spark.read.schema(export_schema(columns))
         .options(
-            sep=";", header=True, multiLine=True, quote='"', escape='"',
+            sep=sep, header=True, multiLine=True, quote='"', escape='"',
             mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
             nullValue="\u0000",
         )
@@ -53,21 +59,33 @@ def read_landed(spark: SparkSession, path: str, columns=EXPORT_COLUMNS) -> Parse
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    key = group_col or "_file"
     numbered = ordered.withColumn(
         "record_no",
-        F.row_number().over(Window.partitionBy("object_key").orderBy("_file", "_pos")).cast("bigint"),
+        F.row_number().over(Window.partitionBy(key).orderBy("_file", "_pos")).cast("bigint"),
     )
     unquoted = F.regexp_replace(F.col("_corrupt_record"), _QUOTED_FIELD, "")
     n_fields = F.when(
         F.col("_corrupt_record").isNotNull(),
-        F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), ";", -1)),
+        F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), sep, -1)),
     )
     too_long = F.col("_overflow").isNotNull() | F.coalesce(n_fields > len(columns), F.lit(False))
     checked = numbered.withColumn("_too_long", too_long).withColumn("_n_fields", n_fields)
+    label = [group_col] if group_col else [F.col("_file").alias("file")]
     records = nullify_columns(
-        checked.where(~F.col("_too_long")).select("object_key", "record_no", *columns), columns
+        checked.where(~F.col("_too_long")).select(*label, "record_no", *columns), columns
     )
     rejected = checked.where(F.col("_too_long")).select(
-        "object_key", "record_no", F.col("_n_fields").alias("n_fields"), F.col("_corrupt_record").alias("record")
+        *label, "record_no", F.col("_n_fields").alias("n_fields"), F.col("_corrupt_record").alias("record")
     )
     return ParsedObjects(records=records, rejected=rejected)
+
+
+def read_landed(spark: SparkSession, path: str, columns=EXPORT_COLUMNS) -> ParsedObjects:
+    """Parse every landed object under ``path`` (laid out as ``object_key=<key>/``)."""
+    return read_delimited(spark, path, columns, group_col="object_key")
+
+
+def drop_unnamed(df: DataFrame) -> DataFrame:
+    """Drop the columns Spark names for blank header fields (``_c<position>``), when present."""
+    return df.drop(*[c for c in df.columns if c.startswith("_c") and c[2:].isdigit()])
