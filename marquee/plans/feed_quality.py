@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.missing import MISSING_TOKENS, is_missing_token
+from marquee.functions.missing import MISSING_TOKENS, is_missing_token, null_if_missing
 from marquee.functions.numbers import read_finite_double
-from marquee.functions.patterns import DATE_SHAPE, id_key, id_number, is_ascii_digits
+from marquee.functions.patterns import DATE_SHAPE, export_date, id_key, id_number, is_ascii_digits
 from marquee.operators.cleaning import REJECT_STEPS
 from marquee.operators.genres import with_parsed_genres
 from marquee.plans.loads import movie_rejects
@@ -200,3 +200,24 @@ def numeric_ids(feed: DataFrame) -> DataFrame:
     lines = feed_lines(feed, ("id",))
     return lines.where(is_ascii_digits(F.col("id"))).withColumn("id_movies", id_number(F.col("id")))
 
+
+
+def export_day_counts(feed: DataFrame) -> DataFrame:
+    """Per export date: distinct lines, lines that landed after the day following the export date,
+    and lines whose id is missing or not ASCII digits."""
+    lines = feed_lines(feed, ("id",))
+    day = export_date(F.col("src_file"))
+    late = F.to_date("landed_at") > F.date_add(day, 1)
+    return lines.groupBy(day.alias("export_date")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
+        F.count_if(~is_ascii_digits(F.col("id"))).alias("n_bad_id"),
+    )
+
+
+def new_ids_per_day(feed: DataFrame) -> DataFrame:
+    """Per landing day, the numeric ids whose earliest line landed that day."""
+    lines = feed.select("landed_at", "id")
+    mapped = lines.withColumn("id", null_if_missing(F.col("id"))).where(is_ascii_digits(F.col("id")))
+    first = mapped.groupBy(id_key(F.col("id")).alias("_id_key")).agg(F.min("landed_at").alias("_first"))
+    return first.groupBy(F.to_date("_first").alias("landing_day")).agg(F.count(F.lit(1)).alias("n_new_ids"))
