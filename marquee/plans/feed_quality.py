@@ -221,3 +221,91 @@ def new_ids_per_day(feed: DataFrame) -> DataFrame:
     mapped = lines.withColumn("id", null_if_missing(F.col("id"))).where(is_ascii_digits(F.col("id")))
     first = mapped.groupBy(id_key(F.col("id")).alias("_id_key")).agg(F.min("landed_at").alias("_first"))
     return first.groupBy(F.to_date("_first").alias("landing_day")).agg(F.count(F.lit(1)).alias("n_new_ids"))
+
+
+def _mapped(column: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END AS {column}"
+
+
+# Digit-only id without leading zeros ('004' and '4' are one id), as text.
+_ID_KEY_SQL = "CASE WHEN ltrim(id, '0') = '' THEN '0' ELSE ltrim(id, '0') END"
+
+# Distinct feed lines with missing-value tokens as NULL, in plain SQL over a table ``movie_feed``.
+FEED_LINES_SQL = (
+    "SELECT DISTINCT src_file, src_row, landed_at, "
+    + ", ".join(_mapped(c) for c in LOAD_COLUMNS)
+    + " FROM movie_feed"
+)
+
+NORMALIZE_RAW_FEED_SQL = f"""
+SELECT src_file, src_row, landed_at, CAST(ROW_NUMBER() OVER (ORDER BY src_file, src_row) AS BIGINT) AS feed_order,
+       {", ".join(LOAD_COLUMNS)}
+FROM ({FEED_LINES_SQL})
+"""
+
+FIRST_LINE_PER_ID_SQL = f"""
+WITH lines AS (
+  SELECT {_ID_KEY_SQL} AS k, TRY_CAST({_ID_KEY_SQL} AS BIGINT) AS id_movies, *
+  FROM ({FEED_LINES_SQL}) WHERE regexp_full_match(id, '[0-9]+')
+)
+SELECT id_movies, src_file, src_row, n_lines, title, revenue, budget, release_date, vote_average, vote_count, genres
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY k ORDER BY src_file, src_row) AS rn,
+         COUNT(*) OVER (PARTITION BY k) AS n_lines
+  FROM lines
+) WHERE rn = 1
+"""
+
+DUPLICATE_ID_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT {_ID_KEY_SQL} AS k, * FROM ({FEED_LINES_SQL}) WHERE regexp_full_match(id, '[0-9]+')
+)
+SELECT TRY_CAST(k AS BIGINT) AS id_movies, COUNT(*) AS n_lines,
+       COUNT(DISTINCT (title, revenue, budget, release_date, vote_average, vote_count, genres)) AS n_versions,
+       COUNT(DISTINCT src_file) AS n_files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM lines GROUP BY k HAVING COUNT(*) >= 2
+"""
+
+SHIFTED_ROW_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT src_file, src_row, {_mapped("id")}, {_mapped("revenue")}, {_mapped("_c24")}, {_mapped("_c25")},
+         {_mapped("_c26")}
+  FROM movie_feed
+)
+SELECT src_file, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE shifted) AS n_shifted,
+       COUNT(*) FILTER (WHERE shifted) / COUNT(*) AS share
+FROM (
+  SELECT *, (_c24 IS NOT NULL OR _c25 IS NOT NULL OR _c26 IS NOT NULL
+             OR coalesce(regexp_matches(revenue, '\\p{{Nd}}{{2}}/\\p{{Nd}}{{2}}/\\p{{Nd}}{{4}}'), false)
+             OR (id IS NOT NULL AND NOT regexp_full_match(id, '[0-9]+'))) AS shifted
+  FROM lines
+) GROUP BY src_file HAVING COUNT(*) FILTER (WHERE shifted) > 0
+"""
+
+FEED_COLUMN_PROFILE_SQL = (
+    "WITH lines AS (SELECT DISTINCT src_file, src_row, " + ", ".join(LOAD_COLUMNS) + " FROM movie_feed)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"COUNT(*) FILTER (WHERE {c} IN ({', '.join(chr(39) + t + chr(39) for t in MISSING_TOKENS)})) AS n_token, "
+        f"COUNT(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({', '.join(chr(39) + t + chr(39) for t in MISSING_TOKENS)})) "
+        f"AS n_distinct, CAST(max(length({c})) AS INTEGER) AS max_chars FROM lines"
+        for c in LOAD_COLUMNS
+    )
+)
+
+EXPORT_DAY_COUNTS_SQL = f"""
+SELECT CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS export_date,
+       COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE CAST(landed_at AS DATE) >
+                        CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) + 1) AS n_late,
+       COUNT(*) FILTER (WHERE id IS NULL OR NOT regexp_full_match(id, '[0-9]+')) AS n_bad_id
+FROM ({FEED_LINES_SQL}) GROUP BY 1
+"""
+
+NEW_IDS_PER_DAY_SQL = f"""
+SELECT CAST(first_landed AS DATE) AS landing_day, COUNT(*) AS n_new_ids FROM (
+  SELECT {_ID_KEY_SQL} AS k, min(landed_at) AS first_landed
+  FROM ({FEED_LINES_SQL}) WHERE regexp_full_match(id, '[0-9]+') GROUP BY 1
+) GROUP BY 1
+"""
