@@ -51,3 +51,9 @@ def nullify_columns(df, columns, tokens=MISSING_TOKENS):
         null_if_missing(F.col(name), tokens).alias(name) if name in wanted else F.col(name)
         for name in df.columns
     ])
+
+
+def null_if_missing_sql(column: str, tokens=MISSING_TOKENS) -> str:
+    """The same mapping as :func:`null_if_missing`, as a plain SQL select item named ``column``."""
+    quoted = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+    return f"CASE WHEN {column} IN ({quoted}) THEN NULL ELSE {column} END AS {column}"

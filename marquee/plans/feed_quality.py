@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.missing import MISSING_TOKENS, is_missing_token, null_if_missing
+from marquee.functions.missing import MISSING_TOKENS, is_missing_token, null_if_missing, null_if_missing_sql
 from marquee.functions.numbers import read_finite_double
 from marquee.functions.patterns import DATE_SHAPE, export_date, id_key, id_number, is_ascii_digits
 from marquee.operators.cleaning import REJECT_STEPS
 from marquee.operators.genres import with_parsed_genres
-from marquee.plans.loads import movie_rejects
+from marquee.plans.loads import MOVIE_REJECTS_SQL, movie_rejects
 from marquee.sources.feed import LINE_KEY, LOAD_COLUMNS, feed_lines
 
 RAW_FIELDS = ("title", "revenue", "budget", "release_date", "vote_average", "vote_count", "genres")
@@ -223,9 +223,7 @@ def new_ids_per_day(feed: DataFrame) -> DataFrame:
     return first.groupBy(F.to_date("_first").alias("landing_day")).agg(F.count(F.lit(1)).alias("n_new_ids"))
 
 
-def _mapped(column: str) -> str:
-    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END AS {column}"
+_mapped = null_if_missing_sql
 
 
 # Digit-only id without leading zeros ('004' and '4' are one id), as text.
@@ -309,3 +307,19 @@ SELECT CAST(first_landed AS DATE) AS landing_day, COUNT(*) AS n_new_ids FROM (
   FROM ({FEED_LINES_SQL}) WHERE regexp_full_match(id, '[0-9]+') GROUP BY 1
 ) GROUP BY 1
 """
+
+_STEPS_SQL = ", ".join(f"({i + 1}, '{name}')" for i, name in enumerate(("read", *REJECT_STEPS)))
+
+LOAD_LOSS_FUNNEL_SQL = f"""
+WITH rejects AS ({MOVIE_REJECTS_SQL}),
+total AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT src_file, src_row FROM movie_feed)),
+steps AS (SELECT * FROM (VALUES {_STEPS_SQL}) AS t(step_no, step)),
+removed AS (
+  SELECT s.step_no, s.step,
+         CASE WHEN s.step = 'read' THEN 0 ELSE (SELECT COUNT(*) FROM rejects r WHERE r.reason = s.step) END AS rows_removed
+  FROM steps s
+)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(rows_removed AS BIGINT) AS rows_removed,
+       CAST((SELECT n FROM total) - SUM(rows_removed) OVER (ORDER BY step_no) AS BIGINT) AS rows_left
+FROM removed ORDER BY step_no
+"""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.missing import nullify_columns
+from marquee.functions.missing import null_if_missing_sql, nullify_columns
 from marquee.operators.cleaning import (
     BAD_ROW_STEPS,
     MOVIE_FIELDS,
@@ -117,3 +117,56 @@ def genres_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER)
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     return LoadResult(table=table, rejects=rejects)
+
+
+_DECIMAL_SQL = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+_DATE_SHAPE_SQL = r"'\p{Nd}{2}/\p{Nd}{2}/\p{Nd}{4}'"
+
+
+def _number_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, {_DECIMAL_SQL}) AND isfinite(TRY_CAST(trim({column}) AS DOUBLE)) "
+            f"THEN TRY_CAST(trim({column}) AS DOUBLE) END")
+
+
+# The movies load's row rules in plain SQL over a table ``movie_feed``: one row per distinct line
+# with its typed values and the first rule it fails (NULL when it passes).
+MOVIE_LINES_SQL = f"""
+SELECT *, CASE
+    WHEN id IS NULL OR title IS NULL OR revenue IS NULL OR budget IS NULL OR release_date IS NULL
+         OR vote_average IS NULL OR vote_count IS NULL THEN 'missing_field'
+    WHEN NOT regexp_full_match(id, '[0-9]+') THEN 'id_not_numeric'
+    WHEN regexp_matches(revenue, {_DATE_SHAPE_SQL}) THEN 'revenue_is_date'
+    WHEN r IS NULL OR b IS NULL OR va IS NULL THEN 'bad_number'
+    WHEN NOT regexp_matches(release_date, {_DATE_SHAPE_SQL}) THEN 'date_shape'
+    WHEN vc IS NULL OR vc < -2147483648 OR vc >= 2147483648 THEN 'bad_vote_count'
+    WHEN r - b = 0 THEN 'zero_profit'
+  END AS reason,
+  CASE WHEN ltrim(id, '0') = '' THEN '0' ELSE ltrim(id, '0') END AS k
+FROM (
+  SELECT *, {_number_sql("revenue")} AS r, {_number_sql("budget")} AS b,
+         {_number_sql("vote_average")} AS va, {_number_sql("vote_count")} AS vc
+  FROM (SELECT DISTINCT src_file, src_row, {", ".join(null_if_missing_sql(c) for c in MOVIE_FIELDS)} FROM movie_feed)
+)
+"""
+
+_WINNERS_SQL = f"""
+SELECT *, (length(title) <= 255 AND TRY_CAST(k AS BIGINT) <= 2147483647) AS stored FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY k ORDER BY src_file, src_row) AS rn
+  FROM ({MOVIE_LINES_SQL}) WHERE reason IS NULL
+) WHERE rn = 1
+"""
+
+MOVIES_LOAD_SQL = f"""
+SELECT CAST(k AS INTEGER) AS id_movies, title, CAST(r AS FLOAT) AS revenue, CAST(b AS FLOAT) AS budget,
+       release_date, CAST(va AS FLOAT) AS vote_average, CAST(trunc(vc) AS INTEGER) AS vote_count,
+       '$' || format('{{:,.2f}}', r - b) AS lucro
+FROM ({_WINNERS_SQL}) WHERE stored
+"""
+
+MOVIE_REJECTS_SQL = f"""
+SELECT src_file, src_row, id, reason FROM (
+  SELECT c.src_file, c.src_row, c.id,
+         coalesce(c.reason, CASE WHEN w.stored IS NULL THEN 'duplicate_id' WHEN NOT w.stored THEN 'constraint' END) AS reason
+  FROM ({MOVIE_LINES_SQL}) c LEFT JOIN ({_WINNERS_SQL}) w ON c.src_file = w.src_file AND c.src_row = w.src_row
+) WHERE reason IS NOT NULL
+"""

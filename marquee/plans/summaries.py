@@ -179,3 +179,47 @@ def genre_pagerank(genres: DataFrame, damping: float = 0.85, tol: float = 1e-10)
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     ranks = pagerank(vertices, edges, damping=damping, tol=tol)
     return ranks.select(F.col("id").alias("id_genres"), F.col("rank").alias("pagerank"))
+
+
+_YEAR_SQL = r"TRY_CAST(regexp_extract(release_date, '\p{Nd}{2}/\p{Nd}{2}/(\p{Nd}{4})', 1) AS INTEGER)"
+_CENTS_SQL = (r"CASE WHEN regexp_full_match(lucro, '\$-?[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}') "
+              r"THEN CAST(replace(replace(lucro, '$', ''), ',', '') AS DECIMAL(20,2)) END")
+
+GENRE_BY_YEAR_COUNTS_SQL = f"""
+WITH counts AS (
+  SELECT g.id_genres, {_YEAR_SQL} AS release_year, COUNT(*) AS n_movies
+  FROM genres_current g JOIN movies_current m ON CAST(g.id_movies AS BIGINT) = m.id_movies
+  WHERE {_YEAR_SQL} IS NOT NULL GROUP BY 1, 2
+)
+SELECT id_genres, release_year, n_movies, n_movies / SUM(n_movies) OVER (PARTITION BY release_year) AS share
+FROM counts
+"""
+
+GENRE_COOCCURRENCE_SQL = """
+WITH g AS (SELECT DISTINCT id_genres, id_movies FROM genres_current),
+pairs AS (
+  SELECT a.id_genres AS genre_a, b.id_genres AS genre_b, COUNT(*) AS n_movies
+  FROM g a JOIN g b ON a.id_movies = b.id_movies AND a.id_genres < b.id_genres GROUP BY 1, 2
+),
+per AS (SELECT id_genres, COUNT(*) AS m FROM g GROUP BY 1)
+SELECT genre_a, genre_b, n_movies, n_movies / (pa.m + pb.m - n_movies) AS jaccard
+FROM pairs JOIN per pa ON pa.id_genres = genre_a JOIN per pb ON pb.id_genres = genre_b
+"""
+
+ROI_RANKING_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY roi DESC, id_movies) AS INTEGER) AS rank, id_movies, title, budget, roi
+FROM (
+  SELECT id_movies, title, budget, CAST(c AS DOUBLE) / CAST(budget AS DOUBLE) AS roi
+  FROM (SELECT *, {_CENTS_SQL} AS c FROM movies_current)
+  WHERE budget IS NOT NULL AND budget >= 1 AND c IS NOT NULL
+)
+QUALIFY rank <= 100
+"""
+
+GENRE_PROFIT_SUMMARY_SQL = f"""
+SELECT g.id_genres, COUNT(*) AS n_movies, CAST(SUM(c) AS DECIMAL(30,2)) AS total_profit,
+       CAST(SUM(c) AS DOUBLE) / COUNT(*) AS avg_profit, COUNT(*) FILTER (WHERE c < 0) AS n_losses
+FROM genres_current g JOIN (SELECT id_movies, {_CENTS_SQL} AS c FROM movies_current) m
+  ON CAST(g.id_movies AS BIGINT) = m.id_movies
+WHERE c IS NOT NULL GROUP BY g.id_genres
+"""
