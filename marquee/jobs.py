@@ -280,3 +280,18 @@ def profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.revenue_regression(_movies(spark, data_dir), _genres(spark, data_dir))
+
+
+# Further monitoring.
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.quarantine_by_file(_feed(spark, data_dir))
+
+
+def stale_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.stale_sources(read_table(spark, data_dir, "source_manifest"),
+                                 read_table(spark, data_dir, "fetch_attempts"))
+
+
+def genre_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.genre_set_changes(_genres(spark, data_dir), loads.genres_load(_feed(spark, data_dir)).table)

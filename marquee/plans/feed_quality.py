@@ -323,3 +323,18 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(rows_removed AS BIGINT) A
        CAST((SELECT n FROM total) - SUM(rows_removed) OVER (ORDER BY step_no) AS BIGINT) AS rows_left
 FROM removed ORDER BY step_no
 """
+
+
+def quarantine_by_file(feed: DataFrame) -> DataFrame:
+    """Per export file and reject reason, the lines the movies load sets aside or drops.
+
+    Lets a data team route broken exports back to their source: a file with many 'bad_number' or
+    'revenue_is_date' lines was probably exported with shifted columns.
+    """
+    rejects = movie_rejects(feed)
+    return rejects.groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+QUARANTINE_BY_FILE_SQL = f"""
+SELECT src_file, reason, COUNT(*) AS n_lines FROM ({MOVIE_REJECTS_SQL}) GROUP BY src_file, reason
+"""

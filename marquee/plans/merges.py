@@ -73,3 +73,24 @@ def genres_upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     kept = stored.join(reloaded, stored["id_movies"] == F.col("_id"), "left_anti")
     cols = ["id_genres", "name_genres", "id_movies"]
     return new.select(*cols).unionByName(kept.select(*cols))
+
+
+def genre_set_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per movie in either table whose genre set differs: genre ids added and removed by a new load.
+
+    One full outer join on the (genre, movie) key, then one aggregation per movie; each movie's
+    arrays are bounded by the number of genres.
+    """
+    old = stored.select("id_genres", "id_movies", F.lit(True).alias("_old")).distinct()
+    fresh = new.select("id_genres", "id_movies", F.lit(True).alias("_new")).distinct()
+    both = old.join(fresh, ["id_genres", "id_movies"], "full_outer")
+    added = F.when(F.col("_old").isNull(), F.col("id_genres"))
+    removed = F.when(F.col("_new").isNull(), F.col("id_genres"))
+    return (
+        both.groupBy("id_movies")
+        .agg(
+            F.sort_array(F.collect_list(added)).alias("added"),
+            F.sort_array(F.collect_list(removed)).alias("removed"),
+        )
+        .where((F.size("added") > 0) | (F.size("removed") > 0))
+    )

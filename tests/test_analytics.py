@@ -42,6 +42,15 @@ def test_genres_upsert_replaces_sets(spark):
     assert got == [(1, "A", 11), (3, "C", 10)]
 
 
+def test_genre_set_changes(spark):
+    stored = spark.createDataFrame([(1, "A", 10), (2, "B", 10), (1, "A", 11), (5, "E", 12)],
+                                   "id_genres int, name_genres string, id_movies int")
+    new = spark.createDataFrame([(1, "A", 10), (3, "C", 10), (1, "A", 11), (4, "D", 13)],
+                                "id_genres int, name_genres string, id_movies int")
+    got = {r["id_movies"]: (r["added"], r["removed"]) for r in merges.genre_set_changes(stored, new).collect()}
+    assert got == {10: ([3], [2]), 12: ([], [5]), 13: ([4], [])}
+
+
 @pytest.fixture(scope="module")
 def bridge(data_root):
     path = f"{data_root}/sf0.01/genres_current.parquet"

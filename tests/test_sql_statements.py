@@ -34,6 +34,8 @@ CASES = {
     "genre_cooccurrence": (jobs.genre_cooccurrence, summaries.GENRE_COOCCURRENCE_SQL),
     "roi_ranking": (jobs.roi_ranking, summaries.ROI_RANKING_SQL),
     "genre_profit_summary": (jobs.genre_profit_summary, summaries.GENRE_PROFIT_SUMMARY_SQL),
+    "quarantine_by_file": (jobs.quarantine_by_file, feed_quality.QUARANTINE_BY_FILE_SQL),
+    "stale_sources": (jobs.stale_sources, refresh.STALE_SOURCES_SQL),
 }
 
 
