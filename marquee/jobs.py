@@ -8,6 +8,8 @@ they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import constraints
@@ -238,7 +240,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _embedded_database(spark: SparkSession) -> str:
     # An in-memory database inside the Spark JVM: reachable from executors in local mode only.
-    return f"jdbc:derby:memory:{scratch_path(spark, 'db').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    return f"jdbc:derby:memory:marquee_{uuid.uuid4().hex};create=true"
 
 
 def movies_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:

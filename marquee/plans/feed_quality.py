@@ -195,12 +195,6 @@ def language_summary(feed: DataFrame) -> DataFrame:
     )
 
 
-def numeric_ids(feed: DataFrame) -> DataFrame:
-    """Distinct lines with a numeric id, as ``id_movies`` (64-bit)."""
-    lines = feed_lines(feed, ("id",))
-    return lines.where(is_ascii_digits(F.col("id"))).withColumn("id_movies", id_number(F.col("id")))
-
-
 
 def export_day_counts(feed: DataFrame) -> DataFrame:
     """Per export date: distinct lines, lines that landed after the day following the export date,

@@ -6,9 +6,12 @@ key is hot. Comparisons are null-safe, and floats compare as their stored 32-bit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import constraints
+from marquee.sources import tables
+
 MOVIE_VALUES = ("title", "revenue", "budget", "release_date", "vote_average", "vote_count", "lucro")
 
 
@@ -94,3 +97,20 @@ def genre_set_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where((F.size("added") > 0) | (F.size("removed") > 0))
     )
+
+
+def upsert_movies_table(spark: SparkSession, table_dir: str, new: DataFrame) -> int:
+    """Merge a fresh movies load into a stored table and commit the result as its next version.
+
+    The merge reads the current version while the new one is written to its own folder, and the
+    key constraints are checked before the commit; a rerun with the same load commits the same rows.
+    """
+    stored = tables.read_stored(spark, table_dir, constraints.MOVIES)
+    merged = movies_upsert(stored, new).drop("change")
+    return tables.replace_table(spark, merged, table_dir, constraints.MOVIES)
+
+
+def upsert_genres_table(spark: SparkSession, table_dir: str, new: DataFrame) -> int:
+    """Merge a fresh genres load into a stored bridge table and commit it as the next version."""
+    stored = tables.read_stored(spark, table_dir, constraints.GENRES)
+    return tables.replace_table(spark, genres_upsert(stored, new), table_dir, constraints.GENRES)

@@ -35,6 +35,27 @@ def test_movies_upsert_and_diff(spark):
     assert diff == {1: ("delete", []), 2: ("update", ["vote_average"]), 4: ("insert", [])}
 
 
+def test_upserts_commit_and_rerun_unchanged(spark, scratch):
+    from marquee.sources import tables
+
+    new = spark.createDataFrame([
+        (2, "B", 2.0, 1.0, "01/01/2000", 6.0, 1, "$1.00"),
+        (4, "D", 3.0, 1.0, "01/01/2000", 5.0, 1, "$2.00"),
+    ], MOVIE_DDL.replace("id_movies bigint", "id_movies int"))
+    first = spark.createDataFrame([(1, "A", 1.0, 1.0, "01/01/2000", 5.0, 1, "$0.00")],
+                                  MOVIE_DDL.replace("id_movies bigint", "id_movies int"))
+    path = f"{scratch}/movies"
+    from marquee.operators import constraints
+
+    tables.replace_table(spark, first, path, constraints.MOVIES)
+    assert merges.upsert_movies_table(spark, path, new) == 3
+    once = sorted(map(tuple, tables.read_stored(spark, path).collect()))
+    assert merges.upsert_movies_table(spark, path, new) == 3
+    assert sorted(map(tuple, tables.read_stored(spark, path).collect())) == once
+    genres = spark.createDataFrame([(1, "A", 10)], "id_genres int, name_genres string, id_movies int")
+    assert merges.upsert_genres_table(spark, f"{scratch}/genres", genres) == 1
+
+
 def test_genres_upsert_replaces_sets(spark):
     stored = spark.createDataFrame([(1, "A", 10), (2, "B", 10), (1, "A", 11)], "id_genres int, name_genres string, id_movies int")
     new = spark.createDataFrame([(3, "C", 10)], "id_genres int, name_genres string, id_movies int")
