@@ -137,10 +137,26 @@ def normalize_title(title):
 
 
 @F.pandas_udf(T.StringType())
-def title_key(titles: pd.Series) -> pd.Series:
+def _title_key_python(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title, na_action="ignore")
 
 
+# The ASCII characters Python treats as white space when splitting text.
+_ASCII_SPACE = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f ]"
+
+
+def title_key(title: F.Column) -> F.Column:
+    """Normalized title: NFKC, case-folded, trimmed, inner white space runs made one space.
+
+    For pure-ASCII titles NFKC changes nothing and case folding is lower-casing, so the key is
+    built on the JVM; only other titles go to the Python helper.
+    """
+    ascii_only = F.coalesce(title.rlike("^[\\x00-\\x7f]*\\z"), F.lit(False))
+    collapsed = F.regexp_replace(F.lower(title), _ASCII_SPACE + "+", " ")
+    jvm_key = F.regexp_replace(collapsed, "^ | $", "")
+    return F.when(ascii_only, jvm_key).otherwise(_title_key_python(F.when(~ascii_only, title)))
+
+
 def duplicate_title_candidates(movies: DataFrame) -> DataFrame:
     """Stored movies under different ids sharing a normalized title and release year."""
     rows = movies.where(F.col("title").isNotNull()).select(

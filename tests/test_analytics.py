@@ -158,3 +158,12 @@ def test_classifier_beats_baseline(spark, data_root, scratch):
     assert run.test_accuracy >= run.majority_accuracy
     rows = run.predictions.collect()
     assert rows and all(0.0 <= r["p_profit"] <= 1.0 and r["id_movies"] % 10 == 0 for r in rows)
+
+
+def test_title_key_matches_python(spark):
+    from marquee.plans.summaries import normalize_title, title_key
+
+    titles = ["  The  Long\tRoad ", "ÉCOLE   Ⅸ", "Straße", "a\x1cb", "plain", "ﬁne  Day", "  ", "Tab\x0bEnd\r\n", None]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r[0] for r in df.select(title_key(F.col("t"))).collect()]
+    assert got == [normalize_title(t) for t in titles]
