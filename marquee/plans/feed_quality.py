@@ -225,7 +225,7 @@ _ID_KEY_SQL = "CASE WHEN ltrim(id, '0') = '' THEN '0' ELSE ltrim(id, '0') END"
 
 # Distinct feed lines with missing-value tokens as NULL, in plain SQL over a table ``movie_feed``.
 FEED_LINES_SQL = (
-    "SELECT DISTINCT src_file, src_row, landed_at, "
+    "SELECT DISTINCT src_file, src_row, timezone('UTC', landed_at) AS landed_at, "
     + ", ".join(_mapped(c) for c in LOAD_COLUMNS)
     + " FROM movie_feed"
 )
