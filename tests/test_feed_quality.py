@@ -94,3 +94,18 @@ def test_column_profile(spark, raw):
         assert got[column]["n_rows"] == len(values)
         assert got[column]["n_null"] == sum(v is None for v in values)
         assert got[column]["n_distinct"] == len(set(real))
+
+
+def test_genre_name_conflicts_on_built_rows(spark):
+    from marquee.plans import feed_quality
+
+    rows = [  # made-up feed lines: genre 7 is written two ways, genre 8 once with a null name
+        ("f", 1, "1", "[{'id': 7, 'name': 'Sci-Fi'}, {'id': 8, 'name': None}]"),
+        ("f", 2, "2", "[{'id': 7, 'name': 'Science Fiction'}, {'id': 8, 'name': 'War'}]"),
+        ("f", 2, "2", "[{'id': 7, 'name': 'Science Fiction'}, {'id': 8, 'name': 'War'}]"),
+        ("f", 3, "3", "junk"),
+        ("f", 4, "4", "[{'id': 7, 'name': 'sci-fi'}]"),
+    ]
+    feed = spark.createDataFrame(rows, "src_file string, src_row bigint, id string, genres string")
+    got = [tuple(r) for r in feed_quality.genre_name_conflicts(feed).collect()]
+    assert got == [(7, ["Sci-Fi", "Science Fiction", "sci-fi"], 3)]
