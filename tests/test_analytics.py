@@ -158,6 +158,8 @@ def test_classifier_beats_baseline(spark, data_root, scratch):
     assert run.test_accuracy >= run.majority_accuracy
     rows = run.predictions.collect()
     assert rows and all(0.0 <= r["p_profit"] <= 1.0 and r["id_movies"] % 10 == 0 for r in rows)
+    metrics = {r["metric"]: r["value"] for r in spark.read.parquet(f"{scratch}/model_metrics").collect()}
+    assert metrics["test_auc"] == pytest.approx(run.test_auc)
 
 
 def test_title_key_matches_python(spark):
