@@ -108,7 +108,7 @@ def genres_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER)
     candidates = genre_candidates(_lines(feed, ("id", "genres"), order, distinct=False))
     winners = first_per_key(candidates, ["_id_key"], order)
     judged = with_parsed_genres(winners).withColumn("reason", genre_movie_reason())
-    table = explode_genres(judged.where(F.col("reason").isNull()))
+    table = explode_genres(judged)
     rejects = judged.where(F.col("reason").isNotNull()).select(*order, "id", "reason")
     if on_error == "fail":
         if not rejects.isEmpty():

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
-from tests import reference_impl
+from tests import plain_rules
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def test_normalize_raw_feed_numbers_lines_in_order(spark, raw):
     assert set(got) == set(distinct)
     for position, key in enumerate(sorted(distinct), start=1):
         assert got[key]["feed_order"] == position
-        assert got[key]["title"] == reference_impl.clean(distinct[key]["title"])
+        assert got[key]["title"] == plain_rules.clean(distinct[key]["title"])
 
 
 def test_first_line_per_id(spark, raw):
@@ -33,11 +33,11 @@ def test_first_line_per_id(spark, raw):
     expected = {}
     counts = defaultdict(int)
     for key in sorted(distinct):
-        mid = reference_impl.clean(distinct[key]["id"])
-        if mid is None or not reference_impl._DIGITS.fullmatch(mid):
+        mid = plain_rules.clean(distinct[key]["id"])
+        if mid is None or not plain_rules._DIGITS.fullmatch(mid):
             continue
         counts[int(mid)] += 1
-        expected.setdefault(int(mid), (key, reference_impl.clean(distinct[key]["title"])))
+        expected.setdefault(int(mid), (key, plain_rules.clean(distinct[key]["title"])))
     got = jobs.first_line_per_id(spark, folder).collect()
     assert len(got) == len(expected)
     for r in got:
@@ -50,8 +50,8 @@ def test_parse_genre_lists_validity(spark, raw):
     folder, distinct = raw
     got = {(r["src_file"], r["src_row"]): r for r in jobs.parse_genre_lists(spark, folder).collect()}
     for key, row in distinct.items():
-        cell = reference_impl.clean(row["genres"])
-        parsed = reference_impl.parse_cell(cell) if cell is not None else None
+        cell = plain_rules.clean(row["genres"])
+        parsed = plain_rules.parse_cell(cell) if cell is not None else None
         if parsed is not None and any(not (-2**31 <= g < 2**31) for g, _ in parsed):
             parsed = None
         assert got[key]["valid"] == (parsed is not None), cell
@@ -71,12 +71,12 @@ def test_duplicate_id_report(spark, raw):
     folder, distinct = raw
     lines = defaultdict(list)
     for key, row in distinct.items():
-        mid = reference_impl.clean(row["id"])
-        if mid is not None and reference_impl._DIGITS.fullmatch(mid):
+        mid = plain_rules.clean(row["id"])
+        if mid is not None and plain_rules._DIGITS.fullmatch(mid):
             lines[int(mid)].append(row)
     fields = ("title", "revenue", "budget", "release_date", "vote_average", "vote_count", "genres")
     expected = {
-        mid: (len(rs), len({tuple(reference_impl.clean(r[f]) for f in fields) for r in rs}),
+        mid: (len(rs), len({tuple(plain_rules.clean(r[f]) for f in fields) for r in rs}),
               len({r["src_file"] for r in rs}))
         for mid, rs in lines.items() if len(rs) >= 2
     }
@@ -90,7 +90,7 @@ def test_column_profile(spark, raw):
     got = {r["column_name"]: r for r in jobs.feed_column_profile(spark, folder).collect()}
     for column in ("id", "title", "genres"):
         values = [row[column] for row in distinct.values()]
-        real = [v for v in values if v is not None and v not in reference_impl.MISSING_TOKENS]
+        real = [v for v in values if v is not None and v not in plain_rules.MISSING_TOKENS]
         assert got[column]["n_rows"] == len(values)
         assert got[column]["n_null"] == sum(v is None for v in values)
         assert got[column]["n_distinct"] == len(set(real))

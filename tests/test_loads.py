@@ -5,7 +5,7 @@ import pytest
 
 from marquee.plans import feed_quality, loads
 from marquee.sources.feed import read_table
-from tests import reference_impl
+from tests import plain_rules
 
 
 def _raw_lines(path):
@@ -17,7 +17,7 @@ def _raw_lines(path):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_movies_load_matches_rules(spark, data_root, folder):
     feed = read_table(spark, f"{data_root}/{folder}", "movie_feed")
-    expected, expected_rejects = reference_impl.movies_load(_raw_lines(f"{data_root}/{folder}/movie_feed.parquet"))
+    expected, expected_rejects = plain_rules.movies_load(_raw_lines(f"{data_root}/{folder}/movie_feed.parquet"))
     result = loads.movies_load(feed)
     got = {r["id_movies"]: tuple(r) for r in result.table.collect()}
     assert got == expected
@@ -28,7 +28,7 @@ def test_movies_load_matches_rules(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_genres_load_matches_rules(spark, data_root, folder):
     feed = read_table(spark, f"{data_root}/{folder}", "movie_feed")
-    expected = reference_impl.genres_load(_raw_lines(f"{data_root}/{folder}/movie_feed.parquet"))
+    expected = plain_rules.genres_load(_raw_lines(f"{data_root}/{folder}/movie_feed.parquet"))
     got = loads.genres_load(feed).table.collect()
     assert len(got) == len(set(map(tuple, got)))
     assert set(map(tuple, got)) == expected
