@@ -146,3 +146,20 @@ def test_landed_objects_parse_like_python_csv(spark, data_root, scratch):
         for row, exp in zip(rows, expected):
             for name in names:
                 assert row[name] == exp.get(name), (key, row["record_no"], name)
+
+
+def test_refresh_reports_a_failed_table_and_keeps_it(spark, attempts, scratch, monkeypatch):
+    report = {r["table_name"]: r for r in refresh.refresh_all(spark, attempts, scratch).collect()}
+    assert report["tbl_genres"]["rows_written"] == 6
+    real = tables.replace_table
+
+    def failing(spark_, df, table_dir, spec):
+        if spec.name == "tbl_genres":
+            raise tables.ConstraintError("made-up failure for the test")
+        return real(spark_, df, table_dir, spec)
+
+    monkeypatch.setattr(tables, "replace_table", failing)
+    again = {r["table_name"]: r for r in refresh.refresh_all(spark, attempts, scratch).collect()}
+    assert (again["tbl_movies"]["status"], again["tbl_genres"]["status"]) == ("ok", "failed")
+    assert again["tbl_genres"]["rows_written"] == 6
+    assert tables.read_stored(spark, f"{scratch}/tables/tbl_genres").count() == 6
