@@ -42,12 +42,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with teleport and dangling-mass redistribution; ranks sum to 1.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst, weight`` (directed). A vertex without
     out-edges spreads its rank evenly over all vertices. Rounds stop when the total absolute
-    change of the ranks falls below ``tol``.
+    change of the ranks falls below ``tol``; the change is measured every ``check_every`` rounds
+    (further rounds only move the ranks closer to the fixed point).
     """
     nodes = vertices.select("id").distinct().checkpoint()
     n = nodes.count()
@@ -57,7 +58,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ).checkpoint()
     dangling_nodes = nodes.join(out_weight, "id", "left_anti").checkpoint()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         dangling = dangling_nodes.join(ranks, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = links.join(ranks, links["src"] == ranks["id"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("_share")).alias("_in")
@@ -68,8 +69,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         updated = ranks.join(incoming, "id", "left").select(
             "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_delta")
         ).checkpoint()
-        delta = updated.agg(F.sum("_delta")).first()[0]
         ranks = updated.drop("_delta")
-        if delta < tol:
+        if round_no % check_every == check_every - 1 and updated.agg(F.sum("_delta")).first()[0] < tol:
             break
     return ranks
