@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 from marquee.functions.missing import nullify_columns
 from marquee.sources.feed import EXPORT_COLUMNS
 
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted field; written so the pattern repeats once per doubled quote, not once per character
+# (Java's regex engine recurses per repetition, and fields can be thousands of characters long).
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 @dataclass
@@ -65,10 +67,11 @@ def read_delimited(spark: SparkSession, path: str, columns=EXPORT_COLUMNS, sep:
         F.row_number().over(Window.partitionBy(key).orderBy("_file", "_pos")).cast("bigint"),
     )
     unquoted = F.regexp_replace(F.col("_corrupt_record"), _QUOTED_FIELD, "")
+    # A record Spark does not flag as malformed has exactly one field per schema column.
     n_fields = F.when(
         F.col("_corrupt_record").isNotNull(),
         F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), sep, -1)),
-    )
+    ).when(F.col("_overflow").isNotNull(), F.lit(len(columns) + 1))
     too_long = F.col("_overflow").isNotNull() | F.coalesce(n_fields > len(columns), F.lit(False))
     checked = numbered.withColumn("_too_long", too_long).withColumn("_n_fields", n_fields)
     label = [group_col] if group_col else [F.col("_file").alias("file")]

@@ -103,3 +103,9 @@ def test_canonical_cells_round_trip(spark, elements):
     got = spark.createDataFrame([(text,)], "g string").select(parse_genre_cell(F.col("g")).alias("p")).first()["p"]
     assert got["error"] is None
     assert [(e["id"], e["name"]) for e in got["parsed"]] == [(i, n) for i, n in elements]
+
+
+def test_very_long_lists_parse(spark):
+    text = "[" + ", ".join("{'id': %d, 'name': 'G%d'}" % (i, i) for i in range(20000)) + "]"
+    got = spark.createDataFrame([(text,)], "g string").select(parse_genre_cell(F.col("g")).alias("p")).first()["p"]
+    assert got["error"] is None and len(got["parsed"]) == 20000 and got["parsed"][-1]["id"] == 19999

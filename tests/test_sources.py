@@ -163,3 +163,21 @@ def test_refresh_reports_a_failed_table_and_keeps_it(spark, attempts, scratch, m
     assert (again["tbl_movies"]["status"], again["tbl_genres"]["status"]) == ("ok", "failed")
     assert again["tbl_genres"]["rows_written"] == 6
     assert tables.read_stored(spark, f"{scratch}/tables/tbl_genres").count() == 6
+
+
+def test_long_quoted_field_in_an_overlong_record(spark, scratch):
+    # Made-up export: the second record has two fields too many and a very long quoted overview.
+    body = "\n".join([
+        HEADER,
+        _line(id="1", title="Alpha", revenue="1", budget="2", release_date="01/01/2000", vote_average="5",
+              vote_count="1", genres="[]"),
+        _line(id="2", title="Beta", overview='"' + "word; " * 10000 + '"') + ";extra;more",
+    ])
+    attempts = spark.createDataFrame(
+        [(1, 1, "http://example.invalid/x", "raw/x.csv", 200, body)],
+        "attempt_id bigint, source_id bigint, uri string, object_key string, status_code int, body string",
+    ).withColumn("attempt_at", F.current_timestamp())
+    refresh.land_raw_objects(attempts, f"{scratch}/landing")
+    parsed = read_landed(spark, f"{scratch}/landing")
+    assert [r["record_no"] for r in parsed.records.collect()] == [1]
+    assert [(r["record_no"], r["n_fields"]) for r in parsed.rejected.collect()] == [(2, 29)]
