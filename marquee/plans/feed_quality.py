@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.missing import MISSING_TOKENS, is_missing_token, null_if_missing, null_if_missing_sql
 from marquee.functions.numbers import read_finite_double
-from marquee.functions.patterns import DATE_SHAPE, export_date, id_key, id_number, is_ascii_digits
+from marquee.functions.patterns import DATE_SHAPE, export_date, id_key, is_ascii_digits
 from marquee.operators.cleaning import REJECT_STEPS
 from marquee.operators.genres import with_parsed_genres
 from marquee.plans.loads import MOVIE_REJECTS_SQL, movie_rejects
