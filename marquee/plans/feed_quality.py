@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.missing import MISSING_TOKENS, is_missing_token, null_if_missing, null_if_missing_sql
 from marquee.functions.numbers import read_finite_double
 from marquee.functions.patterns import DATE_SHAPE, export_date, id_key, is_ascii_digits
+from marquee.functions.times import utc_date
 from marquee.operators.cleaning import REJECT_STEPS
 from marquee.operators.genres import with_parsed_genres
 from marquee.plans.loads import MOVIE_REJECTS_SQL, movie_rejects
@@ -201,7 +202,7 @@ def export_day_counts(feed: DataFrame) -> DataFrame:
     and lines whose id is missing or not ASCII digits."""
     lines = feed_lines(feed, ("id",))
     day = export_date(F.col("src_file"))
-    late = F.to_date("landed_at") > F.date_add(day, 1)
+    late = utc_date(F.col("landed_at")) > F.date_add(day, 1)
     return lines.groupBy(day.alias("export_date")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
@@ -214,7 +215,7 @@ def new_ids_per_day(feed: DataFrame) -> DataFrame:
     lines = feed.select("landed_at", "id")
     mapped = lines.withColumn("id", null_if_missing(F.col("id"))).where(is_ascii_digits(F.col("id")))
     first = mapped.groupBy(id_key(F.col("id")).alias("_id_key")).agg(F.min("landed_at").alias("_first"))
-    return first.groupBy(F.to_date("_first").alias("landing_day")).agg(F.count(F.lit(1)).alias("n_new_ids"))
+    return first.groupBy(utc_date(F.col("_first")).alias("landing_day")).agg(F.count(F.lit(1)).alias("n_new_ids"))
 
 
 _mapped = null_if_missing_sql

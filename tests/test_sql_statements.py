@@ -69,3 +69,16 @@ def test_job_matches_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     assert _rows(job(spark, folder).collect()) == _rows(con.execute(sql).fetchall())
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    feed = read_table(spark, folder, "movie_feed")
+    utc = _rows(feed_quality.export_day_counts(feed).collect()), _rows(feed_quality.new_ids_per_day(feed).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = (_rows(feed_quality.export_day_counts(feed).collect()),
+                   _rows(feed_quality.new_ids_per_day(feed).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
