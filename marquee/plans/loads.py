@@ -63,7 +63,9 @@ def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False)
     no step needs all lines of one id in one task.
     """
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=True))
-    winners = _first_survivors(classified, order).select(
+    # The winners need no distinct pass: the first-per-id step already keeps one of a line's copies.
+    all_lines = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
+    winners = _first_survivors(all_lines, order).select(
         *order, (~violates_movie_constraints(store_limits)).alias("_stored")
     )
     marked = classified.join(winners, list(order), "left")
