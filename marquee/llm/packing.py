@@ -135,7 +135,7 @@ def tokenized(documents: DataFrame, tokenizer: str, size: int = 4096, end_id: in
             yield pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                                                     ("ids_crc32", pa.int64())])))
 
-    pieces = documents.select("doc_id", cut(F.col("text").cast("string")).alias("pieces"))
+    pieces = documents.select("doc_id", cut.asNondeterministic()(F.col("text").cast("string")).alias("pieces"))
     return pieces.select("doc_id", F.inline("pieces"))
 
 

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, packing, quality, toxicity, warc
+from marquee.llm import (
+    decontamination,
+    languages,
+    line_duplicates,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    url_rules,
+    warc,
+)
 from marquee.sources.feed import read_table
 
 #: One document in five never serves to learn from; its scores show how well a model generalises.
@@ -66,3 +77,51 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = documents.select("doc_id", held_out().alias("held_out"),
                               toxicity.toxicity_score(F.col("text"), grammar).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, by runs of four words."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, sf_dir, "documents"), shingle=4)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    return repeats.without_repeats(read_table(spark, sf_dir, "documents")).drop("text")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without lines that repeat an earlier line of the corpus."""
+    return line_duplicates.drop_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "n_removed", "text")
+
+
+#: Addresses that are decided beforehand: host, start of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def _document_of(url: Column) -> Column:
+    """The id of the document taken from a page: the last number in the address's path."""
+    return F.regexp_extract(url_rules.path(url), r"(\d{1,18})\D*$", 1).try_cast("long")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every page's address; what marks bad addresses is mined from the labels of their documents."""
+    pages = read_table(spark, sf_dir, "pages")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labelled = pages.select("url", _document_of(F.col("url")).alias("doc_id")).join(labels, "doc_id")
+    return url_rules.judge_urls(pages, URL_RULES, url_rules.mine_rules(labelled))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, from its text and the pages and sites that carry it."""
+    url = F.col("url")
+    pages = read_table(spark, sf_dir, "pages").select(
+        _document_of(url).alias("doc_id"), url_rules.host(url).alias("site"), F.struct(
+            "page_id", F.regexp_extract("html", r"(?i)<html[^>]{0,200}\blang=[\"']?([a-z]{2})", 1).alias("markup"),
+            F.regexp_extract(url_rules.path(url), r"^/([a-z]{2})/", 1).alias("suffix")).alias("page"))
+    newest = pages.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max_by("site", "page").alias("site"), F.max("page").alias("page"))
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source").join(newest, "doc_id", "left")
+    texts = documents.select("doc_id", "text", "lang", F.nullif("page.markup", F.lit("")).alias("markup"),
+                             F.nullif("page.suffix", F.lit("")).alias("suffix"), F.coalesce("site", "source").alias("host"))
+    return languages.identify_languages(texts, ~held_out()).withColumn("held_out", held_out())
