@@ -46,36 +46,52 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one component, with their own component."""
+    members = members.select("bucket", "id").join(labels, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    return saved(members.join(mixed, "bucket").select("bucket", "id", "component"), "bucket-members")
+
+
 def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of all verified links between members of the same bucket.
 
     ``members`` has the columns ``bucket`` and ``id``. ``verify`` gets pairs (``a``, ``b``) and returns
     those that are linked. Returns the result of ``connected_components``.
 
-    In each round, the first members of every bucket (its pivots) are compared with those of its
-    later members that are not yet in the same component, and then leave the bucket. A bucket is done
-    when all that is left in it is one component. Every pair of a bucket is thus either compared or
-    already connected, but a large group of similar rows needs one comparison per row, not per pair.
+    Two quick rounds come first: each row is compared with one other, the first (then the last) member
+    with which it shares most buckets. They join nearly all of a large group of similar rows with one
+    comparison each. The rounds after them leave nothing out: the first members of every bucket (its
+    pivots) are compared with those of its later members that are not yet in the same component, and
+    then leave the bucket. A bucket is done when all that is left in it is one component, so that every
+    pair of a bucket is either compared or already connected.
     """
-    members = members.withColumn("component", F.col("id"))
-    links, labels, pivots = None, None, 1
-    while True:
-        mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        members = saved(members.join(mixed, "bucket").select("bucket", "id", "component"), "bucket-members")
-        if members.isEmpty():
-            break
+    spark = members.sparkSession
+    kind = members.schema["id"].dataType.simpleString()
+    labels = spark.createDataFrame([], f"id {kind}, component {kind}")
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return connected_components(verify(saved(pairs, "pairs")).union(labels.toDF("a", "b")))
+
+    for end in (F.min, F.max):
+        members_left = _labelled(members, labels)
+        if members_left.isEmpty():
+            return labels
+        pivot = members_left.groupBy("bucket").agg(end(F.struct("id", "component")).alias("p"))
+        shared = (members_left.join(pivot, "bucket").where("component <> p.component")
+                  .groupBy("id", F.col("p.id").alias("other")).agg(F.count("*").alias("n")))
+        labels = link(shared.groupBy("id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+                      .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    pivots = 1
+    while not (members := _labelled(members, labels)).isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
         chosen = members.withColumn("place", place).where(F.col("place") <= pivots).drop("place")
-        pairs = members.alias("m").join(chosen.alias("p"), F.expr(
-            "m.bucket = p.bucket AND m.id > p.id AND m.component <> p.component")).selectExpr("p.id AS a", "m.id AS b")
-        found = verify(saved(pairs.distinct(), "pairs"))
-        links = found if links is None else links.union(found)
-        labels = connected_components(links if labels is None else found.union(labels.toDF("a", "b")))
+        labels = link(members.alias("m").join(chosen.alias("p"), F.expr(
+            "m.bucket = p.bucket AND m.id > p.id AND m.component <> p.component"))
+            .selectExpr("p.id AS a", "m.id AS b").distinct())
         last = chosen.groupBy("bucket").agg(F.max("id").alias("last"))
-        rest = members.join(last, "bucket").where("id > last").select("bucket", "id")
-        members = rest.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        members = members.join(last, "bucket").where("id > last")
         pivots *= PIVOT_GROWTH
-    if labels is None:
-        return members.select("id", "component")
     return labels

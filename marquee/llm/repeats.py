@@ -34,6 +34,8 @@ ANCHOR = 64
 GROUP = 50_000
 
 _PLACE = pa.struct([("at", pa.int64()), ("anchor", pa.int64())])
+_AROUND = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("at", pa.int64()), ("before", pa.binary()),
+                     ("after", pa.binary()), ("frequent", pa.bool_())])
 _BITS = 21  # of a selection key for the position; texts are scanned in overlapping parts of 2**_BITS
 
 
@@ -91,21 +93,23 @@ def _anchors(text: Column, length: int, size: int) -> Column:
     return find.asNondeterministic()(text)
 
 
-def _contexts(text: Column, places: Column, length: int, size: int) -> Column:
+def _contexts(length: int, size: int):
     """What stands around each place: the bytes before it, last one first, and those from it on."""
     side = length - size
 
-    @F.arrow_udf("array<struct<anchor:bigint,at:bigint,before:binary,after:binary>>")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(texts.to_pylist(), places.to_pylist()):
-            data = (text or "").encode()
-            out.append([{"anchor": p["anchor"], "at": p["at"], "before": data[max(0, p["at"] - side):p["at"]][::-1],
-                         "after": data[p["at"]:p["at"] + length]} for p in own or ()])
-        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("at", pa.int64()), ("before", pa.binary()),
-                                                 ("after", pa.binary())])))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 100):  # contexts take several times the room of the texts
+                out = []
+                for key, text, places in zip(*(column.to_pylist() for column in batch.slice(row, 100).columns)):
+                    data = text.encode()
+                    out += [(p["anchor"], key, p["at"], data[max(0, p["at"] - side):p["at"]][::-1],
+                             data[p["at"]:p["at"] + length], p["frequent"]) for p in places]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _AROUND.types)],
+                                                     schema=_AROUND)
 
-    return cut.asNondeterministic()(text, places)
+    return cut
 
 
 def _shared(one: list[bytes], two: list[bytes], width: int) -> np.ndarray:
@@ -244,11 +248,9 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, size: int = ANCH
     again = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     of_text = places.join(again, "anchor").groupBy("key").agg(
         F.collect_list(F.struct("at", "anchor", (F.col("n") > group).alias("frequent"))).alias("places"))
-    around = saved(texts.join(of_text, "key").select("key", "places", _contexts(
-        F.col("text"), F.transform("places", lambda p: F.struct(p["at"].alias("at"), p["anchor"].alias("anchor"))),
-        length, size).alias("contexts")).select("key", F.inline(F.zip_with("places", "contexts", lambda p, c: F.struct(
-            c["anchor"].alias("anchor"), c["at"].alias("at"), c["before"].alias("before"), c["after"].alias("after"),
-            p["frequent"].alias("frequent"))))), "contexts")
+    around = saved(texts.join(of_text, "key").select("key", "text", "places").mapInArrow(
+        _contexts(length, size), "anchor bigint, key bigint, at bigint, before binary, after binary, frequent boolean"),
+        "contexts")
     sorted_groups = (around.where("NOT frequent").select("anchor", "key", "at", "before", "after")
                      .repartition("anchor").sortWithinPartitions("anchor"))
     spans = sorted_groups.mapInArrow(_repeats(length, size), "key bigint, first bigint, end bigint").union(
