@@ -33,7 +33,8 @@ ANCHOR = 64
 #: Suffixes with one anchor that are sorted in one task; anchors with more are counted instead.
 GROUP = 50_000
 
-_PLACE = pa.struct([("at", pa.int64()), ("anchor", pa.int64())])
+_PLACE = pa.struct([("at", pa.int64()), ("anchor", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
+_SPAN = pa.struct([("first", pa.int64()), ("end", pa.int64())])
 _AROUND = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("at", pa.int64()), ("before", pa.binary()),
                      ("after", pa.binary()), ("frequent", pa.bool_())])
 _BITS = 21  # of a selection key for the position; texts are scanned in overlapping parts of 2**_BITS
@@ -50,61 +51,88 @@ def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1:width - 1 + n])
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes inside the texts."""
+def anchors(data: np.ndarray, bounds: np.ndarray, length: int, size: int) -> np.ndarray:
+    """The anchors of all strings of ``length`` bytes inside the texts.
+
+    Returns rows of the anchor's position and hash, and the first and last start of its strings.
+    """
     codes = letter_codes(b"", fold_case=False)
-    places, hashes = [], []
+    found = [np.empty((0, 4), np.int64)]
     part = 1 << _BITS
+    low = np.uint64(part - 1)
     for a in range(0, max(len(data) - length + 1, 0), part - length + 1):
         piece = data[a:a + part]
         up, down = powers(np.uint64(0x9E3779B97F4A7C15), len(piece))
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(codes[piece] * up, out=total[1:])
         grams = mixed((total[size:] - total[:-size]) * down[:len(piece) - size + 1])
-        low = np.uint64(part - 1)
         best = _lowest((grams & ~low) | np.arange(len(grams), dtype=np.uint64), length - size + 1)
         starts = np.arange(len(best)) + a
         ends = bounds[np.minimum(np.searchsorted(bounds, starts, "right"), len(bounds) - 1)]
-        chosen = np.unique((best[starts + length <= ends] & low).astype(np.int64))
-        places.append(chosen + a)
-        hashes.append(grams[chosen])
-    if not places:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    places, first = np.unique(np.concatenate(places), return_index=True)
-    return places, np.concatenate(hashes)[first]
+        starts = np.flatnonzero(starts + length <= ends)
+        chosen = (best[starts] & low).astype(np.int64)
+        first = np.flatnonzero(np.diff(chosen, prepend=-1))
+        last = np.append(first[1:], len(starts)) - 1
+        found.append(np.column_stack((chosen[first] + a, grams[chosen[first]].view(np.int64),
+                                      starts[first] + a, starts[last] + a)))
+    return np.concatenate(found)
+
+
+def _periodic(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Take out anchors whose strings all start again at the text's next anchor, and their spans.
+
+    In a text that repeats a few words over and over, this leaves one anchor for all of them.
+    """
+    kept, spans = np.ones(len(rows), bool), []
+    for k in np.flatnonzero((rows[1:, 1] == rows[:-1, 1]) & (rows[1:, 0] - rows[:-1, 0] < length)).tolist():
+        first, end, shift = int(rows[k, 2]), int(rows[k, 3]) + length, int(rows[k + 1, 0] - rows[k, 0])
+        # The next anchor's own strings must reach as far, so that they stand for these in other texts.
+        if first + shift >= rows[k + 1, 2] and end - length + shift <= rows[k + 1, 3] and np.array_equal(
+                data[first:end], data[first + shift:end + shift]):
+            kept[k] = False
+            if spans and spans[-1][1] >= first:
+                spans[-1] = (spans[-1][0], end + shift)
+            else:
+                spans.append((first, end + shift))
+    return rows[kept], spans
 
 
 def _anchors(text: Column, length: int, size: int) -> Column:
-    @F.arrow_udf("array<struct<at:bigint,anchor:bigint>>")
+    @F.arrow_udf("struct<places:array<struct<at:bigint,anchor:bigint,first:bigint,last:bigint>>,"
+                 "spans:array<struct<first:bigint,end:bigint>>>")
     def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            at, anchor, counts = [], [], [np.zeros(1, np.int64)]
+            parts = {"places": ([np.empty((0, 4), np.int64)], [np.zeros(1, np.int64)]),
+                     "spans": ([np.empty((0, 2), np.int64)], [np.zeros(1, np.int64)])}
             for _, data, bounds in text_blocks(column):
-                places, hashes = anchors(data, bounds, length, size)
-                text = np.searchsorted(bounds, places, "right") - 1
-                at.append(places - bounds[text])
-                anchor.append(hashes.view(np.int64))
-                counts.append(np.bincount(text, minlength=len(bounds) - 1))
-            ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
-            none = np.empty(0, np.int64)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([none, *at])), pa.array(np.concatenate([none, *anchor]))], fields=list(_PLACE)))
+                rows, spans = _periodic(data, anchors(data, bounds, length, size), length)
+                for name, own in (("places", rows), ("spans", np.array(spans, np.int64).reshape(-1, 2))):
+                    text = np.searchsorted(bounds, own[:, 0], "right") - 1
+                    own = own - bounds[text][:, None] * ([1, 0, 1, 1] if name == "places" else [1, 1])
+                    parts[name][0].append(own)
+                    parts[name][1].append(np.bincount(text, minlength=len(bounds) - 1))
+            lists = []
+            for (rows, counts), kind in zip(parts.values(), (_PLACE, _SPAN)):
+                rows = np.concatenate(rows)
+                lists.append(pa.ListArray.from_arrays(
+                    pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
+                    pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], fields=list(kind))))
+            yield pa.StructArray.from_arrays(lists, names=["places", "spans"])
 
     return find.asNondeterministic()(text)
 
 
 def _contexts(length: int, size: int):
-    """What stands around each place: the bytes before it, last one first, and those from it on."""
-    side = length - size
-
+    """What stands around each place as far as its strings reach: the bytes before it, last one first,
+    and those from it on."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, batch.num_rows, 100):  # contexts take several times the room of the texts
                 out = []
                 for key, text, places in zip(*(column.to_pylist() for column in batch.slice(row, 100).columns)):
                     data = text.encode()
-                    out += [(p["anchor"], key, p["at"], data[max(0, p["at"] - side):p["at"]][::-1],
-                             data[p["at"]:p["at"] + length], p["frequent"]) for p in places]
+                    out += [(p["anchor"], key, p["at"], data[p["first"]:p["at"]][::-1],
+                             data[p["at"]:p["last"] + length], p["frequent"]) for p in places]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _AROUND.types)],
                                                      schema=_AROUND)
@@ -198,17 +226,19 @@ def _columns(batches: list[pa.RecordBatch]) -> tuple:
     return (*(table.column(name).to_pylist() for name in ("key", "at", "before", "after")), table.column("anchor").to_numpy())
 
 
-def _counted(places: DataFrame, length: int, size: int) -> DataFrame:
+def _counted(places: DataFrame, length: int) -> DataFrame:
     """Repeats around very frequent anchors: all of their strings are hashed and counted."""
-    @F.arrow_udf("array<struct<first:bigint,string:bigint>>")
-    def strings(at: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        codes, out = letter_codes(b"", fold_case=False), []
-        for place, left, right in zip(at.to_pylist(), before.to_pylist(), after.to_pylist()):
-            grams = hash_windows(codes[np.frombuffer(left[::-1] + right, np.uint8)], length).view(np.int64)
-            out.append([{"first": place - len(left) + i, "string": gram} for i, gram in enumerate(grams.tolist())])
-        return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("string", pa.int64())])))
-
-    found = saved(places.select("key", F.inline(strings.asNondeterministic()("at", "before", "after"))).distinct(), "strings")
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = letter_codes(b"", fold_case=False)
+        for batch in batches:
+            for key, at, before, after in zip(*(column.to_pylist() for column in batch.columns)):
+                grams = hash_windows(codes[np.frombuffer(before[::-1] + after, np.uint8)], length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(grams), key)), pa.array(np.arange(len(grams)) + at - len(before)), pa.array(grams)],
+                    names=["key", "first", "string"])
+
+    found = saved(places.select("key", "at", "before", "after").mapInArrow(
+        strings, "key bigint, first bigint, string bigint"), "strings")
     again = found.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     return found.join(again, "string").select("key", "first", (F.col("first") + length).alias("end"))
 
@@ -244,17 +274,18 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, size: int = ANCH
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    places = saved(texts.select("key", F.inline(_anchors(F.col("text"), length, size))), "anchors")
+    found = saved(texts.select("key", _anchors(F.col("text"), length, size).alias("a")).select("key", "a.*"), "anchors")
+    places = found.select("key", F.inline("places"))
     again = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     of_text = places.join(again, "anchor").groupBy("key").agg(
-        F.collect_list(F.struct("at", "anchor", (F.col("n") > group).alias("frequent"))).alias("places"))
+        F.collect_list(F.struct("at", "anchor", "first", "last", (F.col("n") > group).alias("frequent"))).alias("places"))
     around = saved(texts.join(of_text, "key").select("key", "text", "places").mapInArrow(
         _contexts(length, size), "anchor bigint, key bigint, at bigint, before binary, after binary, frequent boolean"),
         "contexts")
     sorted_groups = (around.where("NOT frequent").select("anchor", "key", "at", "before", "after")
                      .repartition("anchor").sortWithinPartitions("anchor"))
     spans = sorted_groups.mapInArrow(_repeats(length, size), "key bigint, first bigint, end bigint").union(
-        _counted(around.where("frequent"), length, size))
+        _counted(around.where("frequent"), length)).union(found.select("key", F.inline("spans")))
     of_text = spans.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     return texts.join(of_text, "key", "left").select(
         "doc_id", _without.asNondeterministic()("text", "spans").alias("r")).select("doc_id", "r.*")
