@@ -177,12 +177,12 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     clean = _judged(documents, benchmark, window, min_share, max_broadcast).where(~F.col("contaminated"))
     if cut_spans:
-        text = F.when(F.size("spans") > 0, _without_spans(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+        cut = F.arrow_udf(_without_spans, "string")("row.text", "spans")
+        text = F.when(F.size("spans") > 0, cut).otherwise(F.col("row.text"))
         clean = clean.withColumn("row", F.col("row").withField("text", text))
     return clean.select("row.*")
 
 
-@F.arrow_udf("string")
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):

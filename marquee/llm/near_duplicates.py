@@ -108,7 +108,6 @@ def likely_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n
     return grid[np.arange(len(grid)), chance.argmax(axis=1)]
 
 
-@F.arrow_udf("double")
 def _estimate(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
     if not len(left):
         return pa.array([], pa.float64())
@@ -141,7 +140,7 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
         one, two = (classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
                     for x in ("a", "b"))
         likely = pairs.join(one, "a").join(two, "b").withColumn(
-            "estimate", _estimate.asNondeterministic()("r_a", "r_b", "n_a", "n_b"))
+            "estimate", F.arrow_udf(_estimate, "double").asNondeterministic()("r_a", "r_b", "n_a", "n_b"))
         likely = likely.where(F.col("estimate") >= similarity - MARGIN).select("a", "b")
         both = likely.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
         common = F.size(F.array_intersect("s_a", "s_b"))

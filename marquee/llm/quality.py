@@ -33,15 +33,15 @@ def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-#: The rules of the cascade: each rejects a document if its condition holds. They may use the base
-#: measures and ``text``.
-RULES: dict[str, Column] = {
-    "symbols": F.expr("10 * n_symbols > n_words"),
-    "word_length": F.expr("word_chars < 2.5 * n_words OR word_chars > 14 * n_words"),
-    "repeated_lines": F.expr("10 * n_dup_lines > 3 * n_lines"),
-    "few_letters": F.length(F.regexp_replace("text", r"[^\p{L}]+", "")) < 0.6 * F.col("word_chars"),
-    "few_distinct_words": F.size(F.array_distinct(_words(F.lower("text")))) < 0.2 * F.col("n_words"),
-    "no_sentence": ~F.col("text").rlike(r"[.!?。！？؟।]"),
+#: The rules of the cascade, as SQL conditions: each rejects a document if it holds. They may use the
+#: base measures and ``text``.
+RULES = {
+    "symbols": "10 * n_symbols > n_words",
+    "word_length": "word_chars < 2.5 * n_words OR word_chars > 14 * n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "few_letters": r"length(regexp_replace(text, r'[^\p{L}]+', '')) < 0.6 * word_chars",
+    "few_distinct_words": r"size(array_distinct(split(lower(text), r'[\x20\x09-\x0D]+'))) < 0.2 * n_words",
+    "no_sentence": "NOT text RLIKE '[.!?。！？؟।]'",
 }
 
 
@@ -85,7 +85,7 @@ def measured(documents: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def rule_order(documents: DataFrame, rules: dict[str, Column] | None = None, rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(documents: DataFrame, rules: dict[str, str] | None = None, rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules by rejections per second on a sample of about ``rows`` documents, best first."""
     rules = RULES if rules is None else rules
     total = documents.count()
@@ -100,14 +100,14 @@ def rule_order(documents: DataFrame, rules: dict[str, Column] | None = None, row
         idle, _ = timed(F.lit(False))
         gain = {}
         for name, condition in rules.items():
-            cost, rejected = timed(condition)
+            cost, rejected = timed(F.expr(condition))
             gain[name] = rejected / max(cost - idle, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
 
 
-def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
+def judge_quality(documents: DataFrame, rules: dict[str, str] | None = None,
                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document: base measures, ``base_failed``, ``rejected_by`` and ``kept``.
 
@@ -117,7 +117,7 @@ def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
     rules = RULES if rules is None else rules
     first = F.when(F.col("base_failed"), F.lit("base"))
     for name in rule_order(documents, rules, sample_rows):
-        first = first.when(rules[name], F.lit(name))
+        first = first.when(F.expr(rules[name]), F.lit(name))
     judged = measured(documents).withColumn("rejected_by", first)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by")

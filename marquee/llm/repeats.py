@@ -243,7 +243,9 @@ def _counted(places: DataFrame, length: int) -> DataFrame:
     return found.join(again, "string").select("key", "first", (F.col("first") + length).alias("end"))
 
 
-@F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,text:string>")
+_REST = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,text:string>"
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist()):
@@ -288,4 +290,4 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, size: int = ANCH
         _counted(around.where("frequent"), length)).union(found.select("key", F.inline("spans")))
     of_text = spans.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     return texts.join(of_text, "key", "left").select(
-        "doc_id", _without.asNondeterministic()("text", "spans").alias("r")).select("doc_id", "r.*")
+        "doc_id", F.arrow_udf(_without, _REST).asNondeterministic()("text", "spans").alias("r")).select("doc_id", "r.*")
