@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.linking import link_buckets
+from marquee.llm.linking import link_buckets, similar_in_buckets
 from marquee.llm.storage import saved
 
 WIDTH = 12
@@ -72,7 +72,8 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
         linked = common >= similarity * (F.size("s_a") + F.size("s_b") - common) - 1e-9
         return saved(both.where(linked).select("a", "b"), "line-links")
 
-    labels = link_buckets(members, verify)
+    labels = link_buckets(members, verify, finish=lambda rest: similar_in_buckets(
+        rest, sets.withColumnRenamed("shingles", "items"), similarity))
     labels = labels.union(labels.select("component", "component")).distinct()
     linked = classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")

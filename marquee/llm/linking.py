@@ -15,6 +15,9 @@ from marquee.llm.storage import saved
 
 #: Each round compares this many times more members of a bucket with its others than the last one.
 PIVOT_GROWTH = 8
+QUICK_ROUNDS = 4
+#: Members of a bucket that are compared within one row.
+BLOCK = 512
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -55,18 +58,48 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return saved(members.join(mixed, "bucket").select("bucket", "id", "component"), "bucket-members")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The components that have similar members in the same bucket, as pairs ``a`` and ``b``.
+
+    ``sets`` has ``id`` and the array ``items``. Members are compared inside rows that hold one or two
+    blocks of a bucket, so that only linked components become rows and a large bucket is spread over many tasks.
+    """
+    counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(counts, "bucket").join(sets, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = dealt.select("bucket", "id", "component", "items", "own",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    blocks = dealt.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list(F.struct("id", "component", "items", "own")).alias("rows"))
+
+    def linked(x, y):
+        common = F.size(F.array_intersect(x["items"], y["items"]))
+        n_x, n_y = F.size(x["items"]), F.size(y["items"])
+        return ((x["component"] != y["component"]) & (y["id"] > x["id"])
+                & ((F.col("i") == F.col("j")) | (x["own"] != y["own"]))  # each pair in one row only
+                & (F.least(n_x, n_y) >= similarity * F.greatest(n_x, n_y) - 1e-9)
+                & (common >= similarity * (n_x + n_y - common) - 1e-9))
+
+    links = F.array_distinct(F.flatten(F.transform("rows", lambda x: F.array_distinct(F.transform(
+        F.filter("rows", lambda y: linked(x, y)),
+        lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")))))))
+    return saved(blocks.select(F.inline(links)).distinct(), "links-in-buckets")
+
+
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components of all verified links between members of the same bucket.
 
     ``members`` has the columns ``bucket`` and ``id``. ``verify`` gets pairs (``a``, ``b``) and returns
     those that are linked. Returns the result of ``connected_components``.
 
-    Two quick rounds come first: each row is compared with one other, the first (then the last) member
-    with which it shares most buckets. They join nearly all of a large group of similar rows with one
-    comparison each. The rounds after them leave nothing out: the first members of every bucket (its
+    Quick rounds come first: every bucket names one member, another one each time, and each row is
+    compared with the one that most of its buckets name. They join nearly all of a large group of
+    similar rows with a few comparisons for each. The rounds after them leave nothing out: the first members of every bucket (its
     pivots) are compared with those of its later members that are not yet in the same component, and
     then leave the bucket. A bucket is done when all that is left in it is one component, so that every
-    pair of a bucket is either compared or already connected.
+    pair of a bucket is either compared or already connected. If given, ``finish`` takes the place of
+    these rounds: it gets the members of unfinished buckets with their ``component`` and returns
+    links that connect all components with similar members.
     """
     spark = members.sparkSession
     kind = members.schema["id"].dataType.simpleString()
@@ -75,15 +108,19 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     def link(pairs: DataFrame) -> DataFrame:
         return connected_components(verify(saved(pairs, "pairs")).union(labels.toDF("a", "b")))
 
-    for end in (F.min, F.max):
+    for turn in range(QUICK_ROUNDS):
         members_left = _labelled(members, labels)
         if members_left.isEmpty():
             return labels
-        pivot = members_left.groupBy("bucket").agg(end(F.struct("id", "component")).alias("p"))
+        place = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        pivot = members_left.groupBy("bucket").agg(F.min(F.struct(place.alias("place"), "id", "component")).alias("p"))
         shared = (members_left.join(pivot, "bucket").where("component <> p.component")
                   .groupBy("id", F.col("p.id").alias("other")).agg(F.count("*").alias("n")))
         labels = link(shared.groupBy("id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
                       .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    if finish:
+        links = finish(_labelled(members, labels))
+        return connected_components(links.union(labels.toDF("a", "b")))
     pivots = 1
     while not (members := _labelled(members, labels)).isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
