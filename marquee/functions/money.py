@@ -33,11 +33,15 @@ def profit_cents(c: Column) -> Column:
     return F.when(c.rlike(CURRENCY_TEXT), strip_currency(c).try_cast("decimal(20,2)"))
 
 
-def whole_dollars(c: Column) -> Column:
-    """Whole units of the currency text, cents dropped toward zero ('$-1,234.56' gives -1234).
+def whole_units(c: Column) -> Column:
+    """Whole units of the currency text as a decimal, cents dropped toward zero.
 
     Any text that reads as a number after removing '$' and ',' is accepted, as in the reports.
     """
     value = strip_currency(c).try_cast("decimal(38,6)")
-    # Casting a decimal to an integral type drops the fraction toward zero.
-    return value.try_cast("bigint")
+    return (value - value % 1).cast("decimal(38,0)")
+
+
+def whole_dollars(c: Column) -> Column:
+    """Whole units as a 64-bit number ('$-1,234.56' gives -1234); NULL beyond 64 bits."""
+    return whole_units(c).try_cast("bigint")

@@ -244,7 +244,8 @@ def _embedded_database(spark: SparkSession) -> str:
 
 
 def movies_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = loads.movies_load(_feed(spark, data_dir)).table
+    # Rows over the database's length limits are set aside, as in a refresh.
+    table = loads.movies_load(_feed(spark, data_dir), store_limits=True).table
     return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_movies",
                                constraints.MOVIES, jdbc.MOVIES_TARGET)
 

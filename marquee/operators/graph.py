@@ -17,7 +17,7 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` (undirected). Each round every vertex takes
@@ -25,7 +25,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     links = _both_directions(edges).checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels, links["src"] == labels["id"]).groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("_offer")
         )
@@ -37,18 +37,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 10_000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with teleport and dangling-mass redistribution; ranks sum to 1.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst, weight`` (directed). A vertex without
     out-edges spreads its rank evenly over all vertices. Rounds stop when the total absolute
     change of the ranks falls below ``tol``; the change is measured every ``check_every`` rounds
-    (further rounds only move the ranks closer to the fixed point).
+    (further rounds only move the ranks closer to the fixed point). Raises if ``max_rounds`` are not
+    enough.
     """
     nodes = vertices.select("id").distinct().checkpoint()
     n = nodes.count()
@@ -71,5 +71,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         ).checkpoint()
         ranks = updated.drop("_delta")
         if round_no % check_every == check_every - 1 and updated.agg(F.sum("_delta")).first()[0] < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.money import profit_cents, whole_dollars
+from marquee.functions.money import profit_cents, whole_dollars, whole_units
 from marquee.operators.ordering import top_k, top_per_group
 
 MOVIE_COLUMNS = ("id_movies", "title", "revenue", "budget", "release_date", "vote_average", "vote_count", "lucro")
@@ -23,13 +23,13 @@ MOVIE_COLUMNS = ("id_movies", "title", "revenue", "budget", "release_date", "vot
 
 def least_profitable(movies: DataFrame, k: int = 10) -> DataFrame:
     """The k movies with the lowest whole-dollar profit read from the profit text."""
-    ranked = movies.withColumn("_dollars", whole_dollars(F.col("lucro"))).where(F.col("_dollars").isNotNull())
+    ranked = movies.withColumn("_dollars", whole_units(F.col("lucro"))).where(F.col("_dollars").isNotNull())
     return top_k(ranked, [F.col("_dollars").asc(), F.col("id_movies").asc()], k).select(*MOVIE_COLUMNS)
 
 
 def most_profitable(movies: DataFrame, k: int = 10) -> DataFrame:
     """The k movies with the highest whole-dollar profit; cents are ignored, so $30.75 ties $30.00."""
-    ranked = movies.withColumn("_dollars", whole_dollars(F.col("lucro"))).where(F.col("_dollars").isNotNull())
+    ranked = movies.withColumn("_dollars", whole_units(F.col("lucro"))).where(F.col("_dollars").isNotNull())
     return top_k(ranked, [F.col("_dollars").desc(), F.col("id_movies").asc()], k).select(*MOVIE_COLUMNS)
 
 

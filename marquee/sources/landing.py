@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import urllib.error
 import urllib.request
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from marquee.operators.ordering import first_per_key
 ship_by_value(__name__)
 
 FETCH_SCHEMA = (
-    "source_id bigint, uri string, object_key string, attempt_at timestamp, status_code int, "
+    "attempt_id bigint, source_id bigint, uri string, object_key string, attempt_at timestamp, status_code int, "
     "error string, content_length bigint, body string"
 )
 
@@ -31,7 +32,8 @@ def _fetch_one(uri: str, timeout: float):
     try:
         with urllib.request.urlopen(uri, timeout=timeout) as response:
             data = response.read()
-            return response.status, None, len(data), data.decode("utf-8", errors="replace")
+            # Sources other than HTTP report no status; what could be read counts as a success.
+            return response.status or 200, None, len(data), data.decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         data = err.read() if hasattr(err, "read") else b""
         return err.code, None, len(data) if data else None, data.decode("utf-8", errors="replace") if data else None
@@ -46,8 +48,8 @@ def _fetcher(timeout: float):
             for source_id, uri, key in zip(batch["source_id"], batch["uri"], batch["object_key"]):
                 status, error, length, body = _fetch_one(uri, timeout)
                 rows.append({
-                    "source_id": source_id, "uri": uri, "object_key": key,
-                    "attempt_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)).tz_localize(None),
+                    "attempt_id": uuid.uuid4().int >> 65, "source_id": source_id, "uri": uri, "object_key": key,
+                    "attempt_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)),
                     "status_code": status, "error": error, "content_length": length, "body": body,
                 })
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
