@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.linking import link_buckets, similar_in_buckets
+from marquee.llm.linking import link_buckets, shared_buckets
 from marquee.llm.storage import saved
 
 WIDTH = 12
@@ -60,11 +60,9 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
     place = F.struct("doc_id", "number", "key")
     classes = saved(signed.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"),
                                              F.first("bands").alias("bands")), "line-classes")
-    members = classes.select(F.explode("bands").alias("bucket"), "id")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(members.join(shared, "bucket"), "line-candidates")
+    members = shared_buckets(classes.select(F.explode("bands").alias("bucket"), "id"), "line-candidates")
     sets = saved(_lines(documents).select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
-                 .dropDuplicates(["id"]).select("id", _shingles(F.col("line")).alias("shingles")), "line-sets")
+                 .dropDuplicates(["id"]).select("id", _shingles(F.col("line")).alias("items")), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
@@ -72,8 +70,7 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
         linked = common >= similarity * (F.size("s_a") + F.size("s_b") - common) - 1e-9
         return saved(both.where(linked).select("a", "b"), "line-links")
 
-    labels = link_buckets(members, verify, finish=lambda rest: similar_in_buckets(
-        rest, sets.withColumnRenamed("shingles", "items"), similarity))
+    labels = link_buckets(members, sets, similarity, verify)
     labels = labels.union(labels.select("component", "component")).distinct()
     linked = classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")

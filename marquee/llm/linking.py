@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
 
-#: Each round compares this many times more members of a bucket with its others than the last one.
-PIVOT_GROWTH = 8
-QUICK_ROUNDS = 4
-#: Members of a bucket that are compared within one row.
-BLOCK = 512
+#: Most members of a bucket, and about how many of their elements, that one row holds for comparison.
+BLOCK, BLOCK_ITEMS = 512, 1 << 17
+#: 64-bit words of the bit map that stands for a set when a pair is ruled out.
+WORDS = 4
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -51,33 +50,63 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one component, with their own component."""
-    members = members.select("bucket", "id").join(labels, "id", "left").select(
+    members = members.join(labels, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
-    return saved(members.join(mixed, "bucket").select("bucket", "id", "component"), "bucket-members")
+    return saved(members.join(mixed, "bucket"), "bucket-members")
+
+
+def shared_buckets(members: DataFrame, name: str) -> DataFrame:
+    """Members (``bucket``, ``id``) of buckets with several, stored with how ``central`` each is.
+
+    That is the number of members in all of its buckets: the original of a group of copies is more
+    similar to each copy than the copies are among each other, so it meets most of them.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, "bucket")
+    return saved(shared.join(shared.groupBy("id").agg(F.sum("n").alias("central")), "id").select("bucket", "id", "central"), name)
+
+
+def _bit_map(items: Column) -> Column:
+    """``WORDS`` numbers in which each element flips one bit.
+
+    Two sets differ in at least as many elements as their bit maps do in bits.
+    """
+    def word(k: int) -> Column:
+        return F.aggregate(items, F.lit(0).cast("long"), lambda bits, x: F.when(
+            F.pmod(x, F.lit(WORDS)) == k,
+            bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63).cast("int")))
+        ).otherwise(bits))
+
+    return F.struct(*[word(k).alias(f"w{k}") for k in range(WORDS)])
 
 
 def similar_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The components that have similar members in the same bucket, as pairs ``a`` and ``b``.
 
-    ``sets`` has ``id`` and the array ``items``. Members are compared inside rows that hold one or two
-    blocks of a bucket, so that only linked components become rows and a large bucket is spread over many tasks.
+    ``sets`` has ``id`` and ``items``, an array of distinct 64-bit hashes. Members are compared inside
+    rows that hold one or two blocks of a bucket, so that only linked components become rows and a
+    large bucket is spread over many tasks. Sizes and bit maps rule out most pairs that are not
+    similar; the full sets decide on the others.
     """
-    counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = members.join(counts, "bucket").join(sets, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    dealt = dealt.select("bucket", "id", "component", "items", "own",
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    sets = sets.join(members.select("id").distinct(), "id", "left_semi").select(
+        "id", "items", F.size("items").alias("n"), _bit_map(F.col("items")).alias("bits"))
+    placed = saved(members.join(sets, "id"), "bucket-sets")
+    counts = placed.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_ITEMS)).alias("blocks"))
+    dealt = placed.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     blocks = dealt.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("id", "component", "items", "own")).alias("rows"))
+        F.collect_list(F.struct("id", "component", "items", "n", "bits", "own")).alias("rows"))
 
-    def linked(x, y):
-        common = F.size(F.array_intersect(x["items"], y["items"]))
-        n_x, n_y = F.size(x["items"]), F.size(y["items"])
+    def linked(x: Column, y: Column) -> Column:
+        both = x["n"] + y["n"]
+        flipped = sum((F.bit_count(x["bits"][f"w{k}"].bitwiseXOR(y["bits"][f"w{k}"])) for k in range(WORDS)), F.lit(0))
         return ((x["component"] != y["component"]) & (y["id"] > x["id"])
                 & ((F.col("i") == F.col("j")) | (x["own"] != y["own"]))  # each pair in one row only
-                & (F.least(n_x, n_y) >= similarity * F.greatest(n_x, n_y) - 1e-9)
-                & (common >= similarity * (n_x + n_y - common) - 1e-9))
+                & (flipped * (1 + similarity) <= (1 - similarity) * both + 1e-9)
+                & (F.size(F.array_intersect(x["items"], y["items"])) * (1 + similarity) >= similarity * both - 1e-9))
 
     links = F.array_distinct(F.flatten(F.transform("rows", lambda x: F.array_distinct(F.transform(
         F.filter("rows", lambda y: linked(x, y)),
@@ -85,50 +114,22 @@ def similar_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -
     return saved(blocks.select(F.inline(links)).distinct(), "links-in-buckets")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                 finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Components of all verified links between members of the same bucket.
+def link_buckets(members: DataFrame, sets: DataFrame, similarity: float,
+                 verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of all similar members of the same bucket.
 
-    ``members`` has the columns ``bucket`` and ``id``. ``verify`` gets pairs (``a``, ``b``) and returns
-    those that are linked. Returns the result of ``connected_components``.
+    ``members`` comes from ``shared_buckets``, ``sets`` has ``id`` and ``items``. ``verify`` gets pairs
+    (``a``, ``b``) and returns those that are linked. Returns the result of ``connected_components``.
 
-    Quick rounds come first: every bucket names one member, another one each time, and each row is
-    compared with the one that most of its buckets name. They join nearly all of a large group of
-    similar rows with a few comparisons for each. The rounds after them leave nothing out: the first members of every bucket (its
-    pivots) are compared with those of its later members that are not yet in the same component, and
-    then leave the bucket. A bucket is done when all that is left in it is one component, so that every
-    pair of a bucket is either compared or already connected. If given, ``finish`` takes the place of
-    these rounds: it gets the members of unfinished buckets with their ``component`` and returns
-    links that connect all components with similar members.
+    Every bucket first names its most central member, and each row is compared with the one that most
+    of its buckets name. That joins nearly all of a large group of copies with one comparison for
+    each. Then all members of a bucket that are not yet in the same component are compared, so nothing
+    is left out.
     """
-    spark = members.sparkSession
-    kind = members.schema["id"].dataType.simpleString()
-    labels = spark.createDataFrame([], f"id {kind}, component {kind}")
-
-    def link(pairs: DataFrame) -> DataFrame:
-        return connected_components(verify(saved(pairs, "pairs")).union(labels.toDF("a", "b")))
-
-    for turn in range(QUICK_ROUNDS):
-        members_left = _labelled(members, labels)
-        if members_left.isEmpty():
-            return labels
-        place = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        pivot = members_left.groupBy("bucket").agg(F.min(F.struct(place.alias("place"), "id", "component")).alias("p"))
-        shared = (members_left.join(pivot, "bucket").where("component <> p.component")
-                  .groupBy("id", F.col("p.id").alias("other")).agg(F.count("*").alias("n")))
-        labels = link(shared.groupBy("id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
-                      .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    if finish:
-        links = finish(_labelled(members, labels))
-        return connected_components(links.union(labels.toDF("a", "b")))
-    pivots = 1
-    while not (members := _labelled(members, labels)).isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        chosen = members.withColumn("place", place).where(F.col("place") <= pivots).drop("place")
-        labels = link(members.alias("m").join(chosen.alias("p"), F.expr(
-            "m.bucket = p.bucket AND m.id > p.id AND m.component <> p.component"))
-            .selectExpr("p.id AS a", "m.id AS b").distinct())
-        last = chosen.groupBy("bucket").agg(F.max("id").alias("last"))
-        members = members.join(last, "bucket").where("id > last")
-        pivots *= PIVOT_GROWTH
-    return labels
+    pivot = members.groupBy("bucket").agg(F.max_by("id", F.struct("central", "id")).alias("other"))
+    named = members.join(pivot, "bucket").where("id <> other").groupBy("id", "other").agg(F.count("*").alias("n"))
+    pairs = (named.groupBy("id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    labels = connected_components(verify(saved(pairs, "pairs")))
+    links = similar_in_buckets(_labelled(members, labels), sets, similarity)
+    return connected_components(links.union(labels.toDF("a", "b")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee._shipping import ship_by_value
 from marquee.llm.hashing import hash_windows, hash_words, letter_codes, mixed, text_blocks
-from marquee.llm.linking import link_buckets
+from marquee.llm.linking import link_buckets, shared_buckets
 from marquee.llm.storage import saved
 
 ship_by_value(__name__)
@@ -129,12 +129,10 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
     classes = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "classes")
     keys = F.array(*[F.xxhash64(F.substring("registers", 1 + 2 * rows * k, 2 * rows), F.lit(k)) for k in range(bands)])
-    members = classes.select(F.explode(keys).alias("bucket"), "id")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(members.join(shared, "bucket"), "candidates")
+    members = shared_buckets(classes.select(F.explode(keys).alias("bucket"), "id"), "candidates")
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(documents.join(candidates, "doc_id", "left_semi")
-                 .select(F.col("doc_id").alias("id"), _shingles(F.col("text"), shingle).alias("shingles")), "shingle-sets")
+                 .select(F.col("doc_id").alias("id"), _shingles(F.col("text"), shingle).alias("items")), "shingle-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         one, two = (classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
@@ -147,7 +145,7 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
         linked = common >= similarity * (F.size("s_a") + F.size("s_b") - common) - 1e-9
         return saved(both.where(linked).select("a", "b"), "verified")
 
-    labels = link_buckets(members, verify)
+    labels = link_buckets(members, sets, similarity, verify)
     of_class = classes.select("set_key", "id").join(labels, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     placed = sketches.join(of_class, "set_key", "left").select(

@@ -135,10 +135,14 @@ def test_components_of_chains_and_cliques(spark):
     assert [got.get(i, i) for i in range(200)] == want
 
 
-def test_buckets_compare_every_pair(spark):
-    # All share a bucket; only neighbours at a distance of 7 are linked, so no pivot reaches all others.
-    members = spark.createDataFrame([(0, i) for i in range(40)], "bucket bigint, id bigint")
-    labels = linking.link_buckets(members, lambda pairs: pairs.where("abs(a - b) = 7"))
+@pytest.mark.parametrize("block", [3, 512])
+def test_buckets_compare_every_pair(spark, monkeypatch, block):
+    # All share a bucket, in seven chains whose neighbours alone are similar, so no member reaches all others.
+    monkeypatch.setattr(linking, "BLOCK", block)
+    rows = [(i, [hash((i % 7, i // 7 + k)) for k in range(12)]) for i in range(40)]
+    sets = spark.createDataFrame(rows, "id bigint, items array<bigint>")
+    members = linking.shared_buckets(sets.select(F.lit(0).alias("bucket"), "id"), "members")
+    labels = linking.link_buckets(members, sets, 0.8, lambda pairs: pairs.where("abs(a - b) = 7"))
     got = {r["id"]: r["component"] for r in labels.collect()}
     assert [got.get(i, i) for i in range(40)] == [i % 7 for i in range(40)]
 
