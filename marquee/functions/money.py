@@ -18,9 +18,14 @@ def format_currency(c: Column) -> Column:
     """'$' + the value with comma grouping and two decimals; a loss reads '$-1,234.50'.
 
     ``format_number`` rounds half-even on the exact binary value, matching Python's
-    ``'{:,.2f}'`` formatting.
+    ``'{:,.2f}'`` formatting. From 1e14 on it would see too few digits of the value, so the whole
+    units, as a 64-bit number, and the cents are written separately there.
     """
-    return F.concat(F.lit("$"), F.format_number(c, 2))
+    size = F.abs(c)
+    whole = c.cast("bigint")
+    cents = F.bround((size - F.abs(whole)) * 100).cast("int").cast("string")
+    apart = F.concat(F.format_number(whole, 0), F.lit("."), F.lpad(cents, 2, "0"))
+    return F.concat(F.lit("$"), F.when((size >= 1e14) & (size < 2.0 ** 63), apart).otherwise(F.format_number(c, 2)))
 
 
 def strip_currency(c: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.patterns import release_year
 from marquee.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from marquee.plans.feed_quality import valid_genre_elements
-from marquee.plans.reports import movie_genre_join, profit_whole_dollars
+from marquee.plans.reports import profit_whole_dollars
 from marquee.sources.feed import feed_lines
 
 
@@ -24,7 +24,8 @@ def approx_distinct_ids_per_file(feed: DataFrame, rel_error: float = 0.01) -> Da
 def approx_profit_quantiles_by_genre(genres: DataFrame, movies: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per genre: joined movies with a profit, and approximate quartiles of whole-dollar profit."""
     profits = profit_whole_dollars(movies).select("id_movies", "profit_dollars")
-    rows = movie_genre_join(genres, movies).join(profits, "id_movies").where(F.col("profit_dollars").isNotNull())
+    rows = genres.select("id_genres", F.col("id_movies").cast("bigint").alias("id_movies")).join(
+        profits.where(F.col("profit_dollars").isNotNull()), "id_movies")
     q = approx_quantiles(F.col("profit_dollars"), (0.25, 0.5, 0.75), rank_error)
     return rows.groupBy("id_genres").agg(F.count(F.lit(1)).alias("n_movies"), q.alias("_q")).select(
         "id_genres", "n_movies",

@@ -10,7 +10,9 @@ movies, so the bridge table may name movies the movies table lacks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,12 @@ class LoadError(RuntimeError):
 @dataclass
 class LoadResult:
     table: DataFrame
-    rejects: DataFrame  # line key columns, id, reason
+    find_rejects: Callable[[], DataFrame]
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Line key columns, ``id`` and ``reason``; planned when first asked for."""
+        return self.find_rejects()
 
 
 def _lines(feed: DataFrame, columns, order, distinct: bool) -> DataFrame:
@@ -90,15 +97,15 @@ def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER,
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
     winners = _first_survivors(classified, order)
     table = to_movie_rows(winners.where(~violates_movie_constraints(store_limits)))
-    rejects = movie_rejects(feed, order, store_limits)
+    result = LoadResult(table, lambda: movie_rejects(feed, order, store_limits))
     if on_error == "fail":
-        bad = rejects.where(F.col("reason").isin(list(BAD_ROW_STEPS)))
+        bad = result.rejects.where(F.col("reason").isin(list(BAD_ROW_STEPS)))
         if not bad.isEmpty():
             first = bad.first()
             raise LoadError(f"movies load: line {tuple(first[c] for c in order)} fails '{first['reason']}'")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    return LoadResult(table=table, rejects=rejects)
+    return result
 
 
 def genres_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER) -> LoadResult:
@@ -118,7 +125,7 @@ def genres_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER)
             raise LoadError(f"genres load: movie {first['id']} fails '{first['reason']}'")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    return LoadResult(table=table, rejects=rejects)
+    return LoadResult(table, lambda: rejects)
 
 
 _DECIMAL_SQL = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"

@@ -66,9 +66,9 @@ def release_year_summary(movies: DataFrame) -> DataFrame:
 
 def genre_by_year_counts(genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Joined movies per genre and release year, and their share of that year's joined rows."""
-    rows = movie_genre_join(genres, movies).join(
-        movies.select("id_movies", release_year(F.col("release_date")).alias("release_year")), "id_movies"
-    ).where(F.col("release_year").isNotNull())
+    years = movies.select("id_movies", release_year(F.col("release_date")).alias("release_year"))
+    rows = genres.select("id_genres", F.col("id_movies").cast("bigint").alias("id_movies")).join(
+        years.where(F.col("release_year").isNotNull()), "id_movies")
     counts = rows.groupBy("id_genres", "release_year").agg(F.count(F.lit(1)).alias("n_movies"))
     # The window runs over the small per-(genre, year) table, one partition per year.
     per_year = Window.partitionBy("release_year")

@@ -47,8 +47,11 @@ def read_delimited(spark: SparkSession, path: str, columns=EXPORT_COLUMNS, sep:
     are numbered from 1 per file, or per value of ``group_col`` (a partition column of the layout)
     when given. Records with more fields than ``columns`` go to ``rejected``.
     """
+    schema = export_schema(columns)
+    if group_col:
+        schema = schema.add(group_col, T.StringType())  # else a key such as 0012 would be read as a number
     raw = (
-        spark.read.schema(export_schema(columns))
+        spark.read.schema(schema)
         .options(
             sep=sep, header=True, multiLine=True, quote='"', escape='"',
             mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
@@ -70,7 +73,7 @@ def read_delimited(spark: SparkSession, path: str, columns=EXPORT_COLUMNS, sep:
     # A record Spark does not flag as malformed has exactly one field per schema column.
     n_fields = F.when(
         F.col("_corrupt_record").isNotNull(),
-        F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), sep, -1)),
+        F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), rf"\Q{sep}\E", -1)),
     ).when(F.col("_overflow").isNotNull(), F.lit(len(columns) + 1))
     too_long = F.col("_overflow").isNotNull() | F.coalesce(n_fields > len(columns), F.lit(False))
     checked = numbered.withColumn("_too_long", too_long).withColumn("_n_fields", n_fields)

@@ -28,6 +28,12 @@ def test_currency_matches_python_formatting(spark, values):
     assert got == ["${:,.2f}".format(v) for v in values]
 
 
+def test_currency_of_large_sums(spark):
+    values = [1e15 + 0.3, -(1e15 + 0.3), 1e14 + 0.015625, 123456789012345.625, 4e15 + 0.5, 2.0 ** 60 + 256, -1e14, 99999999999999.98]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(format_currency(F.col("v"))).collect()] == ["${:,.2f}".format(v) for v in values]
+
+
 def test_whole_dollars_and_cents(spark):
     rows = [("$-1,234.56",), ("$30.75",), ("$30.00",), ("$1,000,000.00",), ("abc",), (None,), ("$1,23.00",)]
     df = spark.createDataFrame(rows, "lucro string")

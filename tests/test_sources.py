@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import constraints
 from marquee.plans import loads, refresh
 from marquee.sources import jdbc, landing, tables
-from marquee.sources.delimited import read_landed
+from marquee.sources.delimited import read_delimited, read_landed
 from marquee.sources.feed import EXPORT_COLUMNS
 
 HEADER = ";".join(EXPORT_COLUMNS[:24]) + ";;;"
@@ -69,6 +69,14 @@ def test_landed_csv_parses_records(spark, attempts, scratch):
     assert [(r["record_no"], r["n_fields"]) for r in rejected] == [(7, 29)]
 
 
+def test_object_keys_stay_text_and_separators_are_literal(spark, scratch):
+    spark.createDataFrame([("0012", "a|b\n1|2\n3|4|5|6")], "object_key string, body string").write.partitionBy(
+        "object_key").text(f"{scratch}/piped")
+    parsed = read_delimited(spark, f"{scratch}/piped", ("a", "b"), sep="|", group_col="object_key")
+    assert [tuple(r) for r in parsed.records.collect()] == [("0012", 1, "1", "2")]
+    assert [(r["object_key"], r["n_fields"]) for r in parsed.rejected.collect()] == [("0012", 4)]
+
+
 def test_refresh_loads_golden_tables(spark, attempts, scratch):
     report = {r["table_name"]: r for r in refresh.refresh_all(spark, attempts, scratch).collect()}
     assert report["tbl_movies"]["status"] == "ok" and report["tbl_genres"]["status"] == "ok"
