@@ -49,11 +49,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one component, with their own component."""
+    """Members of buckets that hold more than one component, with their own component.
+
+    Similar rows meet in several buckets. Of buckets with the same members only one is returned.
+    """
     members = members.join(labels, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("bucket"))
+    code = F.xxhash64("id")
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.sum(F.shiftright(code, 32)).alias("upper"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("lower"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mixed"))
+    mixed = (buckets.where("low < high").groupBy("n", "upper", "lower", "mixed").agg(F.min("bucket").alias("bucket"))
+             .select("bucket"))
     return saved(members.join(mixed, "bucket"), "bucket-members")
 
 
@@ -90,14 +98,15 @@ def similar_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -
     large bucket is spread over many tasks. Sizes and bit maps rule out most pairs that are not
     similar; the full sets decide on the others.
     """
-    sets = sets.join(members.select("id").distinct(), "id", "left_semi").select(
-        "id", "items", F.size("items").alias("n"), _bit_map(F.col("items")).alias("bits"))
-    placed = saved(members.join(sets, "id"), "bucket-sets")
-    counts = placed.groupBy("bucket").agg(
+    sizes = sets.select("id", F.size("items").alias("n"))
+    counts = members.join(sizes, "id").groupBy("bucket").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_ITEMS)).alias("blocks"))
-    dealt = placed.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+    dealt = members.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    blocks = dealt.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+    sets = sets.join(members.select("id").distinct(), "id", "left_semi").select(
+        "id", "items", F.size("items").alias("n"), _bit_map(F.col("items")).alias("bits"))
+    # The sets come last, so that only one shuffle carries them by bucket.
+    blocks = dealt.join(sets, "id").groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
         F.collect_list(F.struct("id", "component", "items", "n", "bits", "own")).alias("rows"))
 
     def linked(x: Column, y: Column) -> Column:
