@@ -8,6 +8,7 @@ they wrote.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import constraints
 from marquee.plans import estimates, feed_quality, learning, loads, merges, refresh, reports, summaries
 from marquee.session import scratch_path
-from marquee.sources import jdbc, landing
+from marquee.sources import jdbc, landing, tables
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
 from marquee.sources.feed import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies_current")
@@ -34,12 +37,19 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads over the raw feed.
 
+def _stored(spark: SparkSession, table: DataFrame, spec: constraints.TableSpec) -> DataFrame:
+    """Commit a load as its table's new version and return what was stored."""
+    folder = scratch_path(spark, spec.name)
+    _log.info("%s: %d rows written to %s", spec.name, tables.replace_table(spark, table, folder, spec), folder)
+    return tables.read_stored(spark, folder)
+
+
 def movies_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.movies_load(_feed(spark, data_dir)).table
+    return _stored(spark, loads.movies_load(_feed(spark, data_dir)).table, constraints.MOVIES)
 
 
 def genres_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.genres_load(_feed(spark, data_dir)).table
+    return _stored(spark, loads.genres_load(_feed(spark, data_dir)).table, constraints.GENRES)
 
 
 def normalize_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +129,10 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.feed_rejects(_feed(spark, data_dir))
+    folder = scratch_path(spark, "movies_quarantine")
+    count = tables.write_quarantine(spark, feed_quality.feed_rejects(_feed(spark, data_dir)), folder)
+    _log.info("%d lines set aside in %s", count, folder)
+    return tables.read_stored(spark, folder)
 
 
 def load_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +257,7 @@ def _embedded_database(spark: SparkSession) -> str:
 
 
 def movies_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows over the database's length limits are set aside, as in a refresh.
-    table = loads.movies_load(_feed(spark, data_dir), store_limits=True).table
+    table = loads.movies_load(_feed(spark, data_dir)).table
     return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_movies",
                                constraints.MOVIES, jdbc.MOVIES_TARGET)
 

@@ -75,24 +75,16 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("_profit", profit).withColumn("reason", reason)
 
 
-def violates_movie_constraints(store_limits: bool = False) -> F.Column:
-    """Winning line whose title or id cannot be stored.
-
-    With ``store_limits`` the stored table's other length limits count too (release date over 15
-    characters, profit text over 50), so a table written from the survivors always passes its
-    pre-write check.
-    """
+def violates_movie_constraints() -> F.Column:
+    """Winning line that the stored table cannot hold: id beyond 32 bits, or over-long text."""
     number = id_number(F.col("id"))
-    bad = (
+    return (
         (F.char_length(F.col("title")) > TITLE_MAX)
         | number.isNull()
         | (number > F.lit(INT_MAX))
+        | (F.char_length(F.col("release_date")) > RELEASE_DATE_MAX)
+        | (F.char_length(format_currency(F.col("_profit"))) > LUCRO_MAX)
     )
-    if store_limits:
-        bad = bad | (F.char_length(F.col("release_date")) > RELEASE_DATE_MAX) | (
-            F.char_length(format_currency(F.col("_profit"))) > LUCRO_MAX
-        )
-    return bad
 
 
 def to_movie_rows(winners: DataFrame) -> DataFrame:

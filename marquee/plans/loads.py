@@ -63,7 +63,7 @@ def _first_survivors(classified: DataFrame, order) -> DataFrame:
     return ranked.where(F.col("reason").isNull())
 
 
-def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False) -> DataFrame:
+def movie_rejects(feed: DataFrame, order=FEED_ORDER) -> DataFrame:
     """Every distinct line the movies load discards, with the first step that removes it.
 
     Each line is joined (on its line key, which spreads evenly) to the winner marks of its id, so
@@ -73,7 +73,7 @@ def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False)
     # The winners need no distinct pass: the first-per-id step already keeps one of a line's copies.
     all_lines = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
     winners = _first_survivors(all_lines, order).select(
-        *order, (~violates_movie_constraints(store_limits)).alias("_stored")
+        *order, (~violates_movie_constraints()).alias("_stored")
     )
     marked = classified.join(winners, list(order), "left")
     reason = (
@@ -84,20 +84,18 @@ def movie_rejects(feed: DataFrame, order=FEED_ORDER, store_limits: bool = False)
     return marked.select(*order, "id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER,
-                store_limits: bool = False) -> LoadResult:
+def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER) -> LoadResult:
     """Clean the raw feed into the movies table: first valid line per id wins.
 
-    ``store_limits`` also sets aside winners whose release date or profit text exceeds the stored
-    table's column lengths (see :func:`violates_movie_constraints`).
+    Winners that the stored table cannot hold are set aside (see :func:`violates_movie_constraints`).
 
     Copies of a line need no separate pass: the first-per-id step keeps one line per id whatever
     the number of copies, and its partial group limit runs before the shuffle.
     """
     classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
     winners = _first_survivors(classified, order)
-    table = to_movie_rows(winners.where(~violates_movie_constraints(store_limits)))
-    result = LoadResult(table, lambda: movie_rejects(feed, order, store_limits))
+    table = to_movie_rows(winners.where(~violates_movie_constraints()))
+    result = LoadResult(table, lambda: movie_rejects(feed, order))
     if on_error == "fail":
         bad = result.rejects.where(F.col("reason").isin(list(BAD_ROW_STEPS)))
         if not bad.isEmpty():
@@ -159,7 +157,8 @@ FROM (
 """
 
 _WINNERS_SQL = f"""
-SELECT *, (length(title) <= 255 AND TRY_CAST(k AS BIGINT) <= 2147483647) AS stored FROM (
+SELECT *, (length(title) <= 255 AND length(release_date) <= 15 AND length('$' || format('{{:,.2f}}', r - b)) <= 50
+           AND coalesce(TRY_CAST(k AS BIGINT) <= 2147483647, FALSE)) AS stored FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY k ORDER BY src_file, src_row) AS rn
   FROM ({MOVIE_LINES_SQL}) WHERE reason IS NULL
 ) WHERE rn = 1

@@ -78,10 +78,11 @@ def movies_load(lines):
         winners[mid] = (key, row, values)
     table = {}
     for mid, (key, row, values) in winners.items():
-        if len(row["title"]) > 255 or mid > 2147483647:
+        revenue, budget, rating, votes, profit = values
+        if (len(row["title"]) > 255 or mid > 2147483647 or len(row["release_date"]) > 15
+                or len("${:,.2f}".format(profit)) > 50):
             rejects[key] = "constraint"
             continue
-        revenue, budget, rating, votes, profit = values
         table[mid] = (
             mid, row["title"], float(np.float32(revenue)), float(np.float32(budget)), row["release_date"],
             float(np.float32(rating)), votes, "${:,.2f}".format(profit),

@@ -3,7 +3,15 @@
 import pytest
 
 from marquee import jobs
-
+from marquee.plans import feed_quality, loads
+from marquee.sources.feed import read_table
+
+# These jobs return what they stored; the plan that counts is the one they write.
+WRITTEN = {
+    "movies_load": lambda feed: loads.movies_load(feed).table,
+    "genres_load": lambda feed: loads.genres_load(feed).table,
+    "feed_rejects": feed_quality.feed_rejects,
+}
 LOADS = ["movies_load", "genres_load", "first_line_per_id", "feed_rejects", "duplicate_id_report"]
 READ_ONLY_JOBS = [
     "movies_load", "genres_load", "normalize_raw_feed", "first_line_per_id", "parse_genre_lists",
@@ -15,7 +23,8 @@ READ_ONLY_JOBS = [
 
 
 def _plan(spark, folder, name):
-    return getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    rows = WRITTEN[name](read_table(spark, folder, "movie_feed")) if name in WRITTEN else getattr(jobs, name)(spark, folder)
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", ["movies_load", "genres_load", "feed_rejects"])
