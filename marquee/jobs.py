@@ -2,7 +2,7 @@
 
 The folder holds ``movie_feed``, ``fetch_attempts``, ``source_manifest``, ``movies_current`` and
 ``genres_current`` as ``<name>.parquet``. Each job returns a lazy DataFrame; jobs that also write
-(landing, refreshes, exports, streams) write under the session's checkpoint folder and return what
+(loads, quarantines, landing, refreshes, exports) write under the session's checkpoint folder and return what
 they wrote.
 """
 
