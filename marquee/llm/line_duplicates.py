@@ -1,9 +1,11 @@
 r"""Keep one of each group of equal or nearly equal lines in a corpus.
 
-A line's set holds its character shingles: the ``WIDTH`` characters from the start of each word on.
+A line's set holds its character shingles of ``WIDTH`` characters. In lines of up to ``SHORT``
+characters one starts at every character; in longer ones at the start of each word and, where a word
+or a text without blanks goes on for more than ``WIDTH`` characters, at every further character.
 Lines whose sets have a Jaccard similarity of at least ``SIMILARITY`` are linked, and of each
-connected component only the first line stays. Lines of fewer than ``MIN_SHINGLES`` shingles
-(headings, brackets, blank lines) are left alone.
+connected component only the first line stays. Equal lines are linked however short they are. Blank
+lines hold no text but separate paragraphs; they stay.
 
 Equal lines form one class, named by a 64-bit hash. MinHash signatures of the classes' sets are cut
 into bands; lines that agree in a band are compared exactly. Everything is a Spark expression; no
@@ -20,15 +22,30 @@ from marquee.llm.storage import saved
 
 WIDTH = 12
 SIMILARITY = 0.8
-MIN_SHINGLES = 5
+SHORT = 80
 #: Six bands of two minima find a pair of similarity 0.8 in 99.8 of 100 cases.
 BANDS, ROWS = 6, 2
 
 
-def _shingles(line: Column) -> Column:
-    """The hashes of a line's distinct shingles."""
-    words = F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{WIDTH - 1}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+def _shingles(line: Column, starts: str) -> Column:
+    """The hashes of a line's distinct shingles. ``starts`` is a pattern with one group, the shingle."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(starts), F.lit(1)), lambda x: F.xxhash64(x)))
+
+
+def _sets(line: Column, name: Column, similarity: float) -> Column:
+    """The line's sets, as an array of ``id`` and ``items``.
+
+    A line just above ``SHORT`` characters can be similar to one below, so it has a set of either
+    kind; the one with every character's shingles is then named by the complement of ``name``. Lines
+    below ``WIDTH`` characters have none, as only equal ones are similar.
+    """
+    length, short = F.length(line), F.length(line) <= SHORT
+    every = F.struct(F.when(short, name).otherwise(F.bitwise_not(name)).alias("id"),
+                     _shingles(line, rf"(?s)(?=(.{{{WIDTH}}}))").alias("items"))
+    words = F.struct(name.alias("id"), _shingles(
+        line, rf"(?s)(?:(?<!\S)|(?<=\S{{{WIDTH}}})(?=.{{{WIDTH}}}))(?=(\S.{{0,{WIDTH - 1}}}))").alias("items"))
+    return F.array_compact(F.array(
+        F.when(length.between(WIDTH, WIDTH + (SHORT - WIDTH + 1) / similarity), every), F.when(~short, words)))
 
 
 def _bands(shingles: Column) -> Column:
@@ -46,29 +63,35 @@ def _bands(shingles: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line of each text, with the text's key, the line's number from 0 and its hash."""
+    """Each line of each text that is not blank, with the text's key, the line's number from 0 and its hash."""
     lines = documents.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.length("line") >= 2 * MIN_SHINGLES - 1).withColumn("id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
 def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
     """``key`` and ``number`` of each line that goes."""
-    lines = _lines(documents).withColumn("shingles", F.transform(F.array("line"), _shingles)[0])
-    signed = lines.where(F.size("shingles") >= MIN_SHINGLES).select(
-        "key", "doc_id", "number", "id", F.transform(F.array("shingles"), _bands)[0].alias("bands"))
-    signed = saved(signed, "line-signatures")
+    def sets_of(lines: DataFrame) -> Column:
+        return _sets(lines["line"], lines["id"], similarity)
+
+    lines = _lines(documents)
+    signed = saved(lines.select("key", "doc_id", "number", "id", F.transform(
+        sets_of(lines), lambda own: F.struct(own["id"].alias("id"), _bands(own["items"]).alias("bands"))).alias("signatures")),
+        "line-signatures")
     place = F.struct("doc_id", "number", "key")
     classes = saved(signed.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                             F.first("bands").alias("bands")), "line-classes")
-    members = shared_buckets(classes.select(F.explode("bands").alias("bucket"), "id"), "line-candidates")
-    sets = saved(_lines(documents).select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
-                 .dropDuplicates(["id"]).select("id", _shingles(F.col("line")).alias("items")), "line-sets")
+                                             F.first("signatures").alias("signatures")), "line-classes")
+    members = shared_buckets(classes.select(F.inline("signatures")).select(F.explode("bands").alias("bucket"), "id"),
+                             "line-candidates")
+    twins = classes.where(F.size("signatures") == 2).select("id", F.bitwise_not("id"))
+    compared = members.select(F.explode(F.array("id", F.bitwise_not("id"))).alias("id")).distinct()
+    candidates = lines.select("id", "line").join(compared, "id", "left_semi").dropDuplicates(["id"])
+    sets = saved(candidates.select(F.inline(sets_of(candidates))), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
         common = F.size(F.array_intersect("s_a", "s_b"))
         linked = common >= similarity * (F.size("s_a") + F.size("s_b") - common) - 1e-9
-        return saved(both.where(linked).select("a", "b"), "line-links")
+        return saved(both.where(linked).select("a", "b").union(twins), "line-links")
 
     labels = link_buckets(members, sets, similarity, verify)
     labels = labels.union(labels.select("component", "component")).distinct()

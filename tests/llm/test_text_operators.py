@@ -173,6 +173,18 @@ def test_repeated_lines(documents):
     assert got[6]["text"] is None and got[2]["text"] == "" and got[9]["text"] == "one two" and got[1]["kept"] == "x"
 
 
+def test_repeated_short_lines_and_lines_without_blanks(spark):
+    # Made-up lines: equal short ones, near copies of a few words, and long ones without blanks.
+    rng = random.Random(8)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300))
+    address = "http://a.example/" + "".join(rng.choice("abcdefghij") for _ in range(62))  # 79 characters
+    lines = ["Top", "", "All rights reserved.", chinese, address, "Entirely different"]
+    again = ["Top", "", "All rights reserved", chinese[:150] + "x" + chinese[150:], address + "/12", "top"]
+    frame = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(again))], "doc_id bigint, text string")
+    got = _by_id(line_duplicates.drop_repeated_lines(frame))
+    assert got[1]["text"] == "\n".join(lines) and got[2]["text"] == "\ntop" and got[2]["n_removed"] == 4
+
+
 @pytest.mark.parametrize("group", [1, 50_000])
 def test_repeated_passages(documents, group):
     texts = [((i, t or ""), (t or "").encode()) for i, t in ROWS]
