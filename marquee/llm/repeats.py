@@ -90,7 +90,7 @@ def _periodic(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarr
         if first + shift >= rows[k + 1, 2] and end - length + shift <= rows[k + 1, 3] and np.array_equal(
                 data[first:end], data[first + shift:end + shift]):
             kept[k] = False
-            if spans and spans[-1][1] >= first:
+            if spans and spans[-1][1] > first:  # spans of neighbouring texts can touch
                 spans[-1] = (spans[-1][0], end + shift)
             else:
                 spans.append((first, end + shift))

@@ -204,6 +204,12 @@ def test_repeated_passages(documents, group):
             assert tuple(row)[1:5] == (len(data), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest()), doc_id
 
 
+def test_periodic_texts_side_by_side(spark):
+    rows = spark.createDataFrame([(i, "a" * 1000) for i in range(3)], "doc_id bigint, text string").coalesce(1)
+    got = _by_id(repeats.without_repeats(rows))
+    assert [(got[i]["n_removed"], got[i]["n_spans"], got[i]["text"]) for i in range(3)] == [(1000, 1, "")] * 3
+
+
 def test_common_prefix_intervals():
     # Suffixes a, ab, ab, abc, b: their neighbours share 1, 2, 2 and 0 letters.
     assert list(repeats.prefix_intervals([1, 2, 2, 0])) == [(2, 1, 4), (1, 0, 4), (0, 0, 5)]
