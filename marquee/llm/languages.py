@@ -8,8 +8,9 @@ For each language, the log-probabilities of all evidence add up:
 * the site: the share of each language on the host, smoothed towards that of its parent domain, and
   this one towards the whole corpus, so that a site with few known texts says little.
 
-All counts come from grouped aggregations. The text model is fitted on a sample of about
-``TRAINING_ROWS`` texts of known language; every text is then scored as a whole.
+All counts come from grouped aggregations over all rows of known language. Only the text model is
+fitted on a sample of about ``TRAINING_ROWS`` texts, in which every language has an equal part, so that
+rare ones are learned too; every text is then scored as a whole.
 """
 
 from __future__ import annotations
@@ -28,7 +29,12 @@ from marquee.llm.storage import saved
 ship_by_value(__name__)
 
 TRAINING_ROWS = 20_000
+#: Texts that a language has in the sample at least, if there are so many.
+LEAST_ROWS = 50
 TRIPLES = 1 << 16
+#: Share of each language's triples that is taken from all languages. Triples that a language with few
+#: texts lacks then say as little against it as they do for it.
+COMMON = 0.1
 #: How many texts of its own a site needs to count as much as its parent domain.
 SMOOTHING = 20.0
 
@@ -56,13 +62,19 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def learn_texts(known: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """For each language the log-probability of each byte triple. ``known``: ``lang`` and ``text``."""
-    known = known.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sample = known.sample(min(1.0, rows / max(known.count(), 1)), seed=11)
+    known = known.where("lang IS NOT NULL").select("lang", "text")
+    texts = dict(known.groupBy("lang").agg(F.count("text")).collect())
+    if not texts:
+        return {}
+    part = max(rows / len(texts), LEAST_ROWS)
+    sample = known.where("text IS NOT NULL").sampleBy("lang", {lang: min(1.0, part / max(n, 1)) for lang, n in texts.items()}, seed=11)
     counts = sample.mapInArrow(_count_triples, "lang string, triple bigint, n bigint").groupBy("lang", "triple").agg(F.sum("n"))
-    model: dict[str, np.ndarray] = {}
+    found = {lang: np.zeros(TRIPLES) for lang in sorted(texts)}
     for lang, triple, n in counts.collect():  # at most TRIPLES rows for each language
-        model.setdefault(lang, np.full(TRIPLES, 0.5))[triple] += n
-    return {lang: np.log(own / own.sum()).astype(np.float32) for lang, own in sorted(model.items())}
+        found[lang][triple] = n
+    shares = {lang: own / own.sum() for lang, own in found.items() if own.any()}
+    common = (sum(shares.values()) + 1 / TRIPLES) / (len(shares) + 1)
+    return {lang: np.log((1 - COMMON) * shares.get(lang, common) + COMMON * common).astype(np.float32) for lang in found}
 
 
 def text_evidence(text: Column, model: dict[str, np.ndarray]) -> Column:
@@ -110,7 +122,7 @@ def identify_languages(texts: DataFrame, known: Column, rows: int = TRAINING_ROW
         return texts.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
     parent = F.substring_index("host", ".", -2)
     learned = learned.select("lang", "markup", "suffix", "host", parent.alias("domain"))
-    counts = dict(learned.where(F.col("lang").isin(languages)).groupBy("lang").count().collect())
+    counts = dict(learned.groupBy("lang").count().collect())
     everywhere = F.array(*[F.lit((counts.get(lang, 0) + 1) / (sum(counts.values()) + len(languages))) for lang in languages])
     domains = _shares(learned, "domain", everywhere, languages)
     hosts = _shares(learned.join(domains, "domain"), "host", F.col("share"), languages)

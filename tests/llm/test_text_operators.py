@@ -263,6 +263,17 @@ def test_languages(spark):
     assert got[100]["language"] == "es" and 0 < got[101]["confidence"] <= 1
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: two of 3,000 are in a third invented language.
+    words = [["tion", "ing", "the"], ["ción", "que", "los"], ["ssä", "kään", "yö"]]
+    kinds = [2 if i in (700, 1900, 2999) else i % 2 for i in range(3000)]
+    rows = [(i, " ".join(random.Random(i).choices(words[k], k=30)), ["en", "es", "fi"][k], None, None, None)
+            for i, k in enumerate(kinds)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, markup string, suffix string, host string")
+    got = _by_id(languages.identify_languages(frame, F.col("doc_id") < 2900, rows=100))
+    assert all(got[i]["language"] == ["en", "es", "fi"][k] for i, k in enumerate(kinds))
+
+
 def test_toxicity_grammar(spark):
     # Made-up texts; "blargh" is an invented insult.
     rng = random.Random(2)
