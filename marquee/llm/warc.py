@@ -12,6 +12,8 @@ loser tree. The result is one capture history, in order of URL key, time and id
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -111,11 +113,14 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(*(column.to_pylist() for column in batch.columns)):
             run = []
-            for number, (head, http, _) in enumerate(read_records(content)):
+            for number, (head, http, payload) in enumerate(read_records(content)):
                 refers = head.get(b"WARC-Refers-To")
+                size, digest = int(http[b"Content-Length"]), head[b"WARC-Payload-Digest"][5:].decode()
+                if head[b"WARC-Type"] == b"response" and (size, digest) != (
+                        len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()):
+                    raise ValueError(f"{name}, record {number}: the payload does not match its headers")
                 run.append((url_key(head[b"WARC-Target-URI"].decode()), head[b"WARC-Date"].decode(),
-                            int(head[b"WARC-Record-ID"][13:-1]), int(http[b"Content-Length"]),
-                            head[b"WARC-Payload-Digest"][5:].decode(), head[b"WARC-Type"].decode(),
+                            int(head[b"WARC-Record-ID"][13:-1]), size, digest, head[b"WARC-Type"].decode(),
                             refers and int(refers[13:-1]), name, number))
             run.sort(key=lambda entry: entry[:3])
             if run:
@@ -174,7 +179,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """Read all archives under ``path``: one row per record, in global order of address and time.
 
-    ``payload_bytes`` and ``payload_digest`` describe the full payload, also for revisits.
+    ``payload_bytes`` and ``payload_digest`` describe the full payload, also for revisits. A stored
+    payload that does not match its headers raises an error.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     runs = saved(files.mapInArrow(_entries, _ENTRY_DDL), "capture-runs")

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -230,6 +231,21 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(pages.limit(0), F.timestamp_seconds(F.col("page_id"))).count() == 0
 
 
+@pytest.mark.parametrize("damage", [lambda data: data.replace(b"<p>", b"<b>"), lambda data: data[:-6]])
+def test_damaged_archives_raise(spark, damage):
+    # The archive is damaged on purpose: one letter of the page differs, or its end is missing.
+    page = spark.createDataFrame([(1, "http://a.example/x", "<p>text</p>")], "page_id bigint, url string, html string")
+    record = warc.warc_records(page.withColumn("captured_at", F.timestamp_seconds("page_id"))).first()[0].encode() + b"\r\n\r\n"
+
+    def read(content):
+        batch = pa.RecordBatch.from_arrays([pa.array(["a.warc"]), pa.array([content])], names=["path", "content"])
+        return [row for found in warc._entries(iter([batch])) for row in found.to_pylist()]
+
+    assert read(record)[0]["payload_bytes"] == 11
+    with pytest.raises(ValueError, match="record 0"):
+        read(damage(record))
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(1)
     for n in range(9):
