@@ -8,7 +8,6 @@ they stand; two different words share one with a chance of about 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +41,17 @@ def letter_codes(separators: bytes, fold_case: bool = True) -> np.ndarray:
     return codes
 
 
-@lru_cache(maxsize=8)
+#: Tables of powers that this process has computed, by base and length.
+_TABLES: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, base, np.uint64)
-    down = np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[:1] = down[:1] = 1
-    return np.cumprod(up), np.cumprod(down)
+    if (base, n) not in _TABLES:
+        up = np.full(n, base, np.uint64)
+        down = np.full(n, pow(base, -1, 1 << 64), np.uint64)
+        up[:1] = down[:1] = 1
+        _TABLES[base, n] = np.cumprod(up), np.cumprod(down)
+    return _TABLES[base, n]
 
 
 def powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:

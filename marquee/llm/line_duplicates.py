@@ -43,7 +43,9 @@ def _sets(line: Column, name: Column, similarity: float) -> Column:
     every = F.struct(F.when(short, name).otherwise(F.bitwise_not(name)).alias("id"),
                      _shingles(line, rf"(?s)(?=(.{{{WIDTH}}}))").alias("items"))
     words = F.struct(name.alias("id"), _shingles(
-        line, rf"(?s)(?:(?<!\S)|(?<=\S{{{WIDTH}}})(?=.{{{WIDTH}}}))(?=(\S.{{0,{WIDTH - 1}}}))").alias("items"))
+        # A match takes in the whole word, or else one character, so that few places are tried.
+        line, rf"(?s)(?=(\S.{{0,{WIDTH - 1}}}))(?:(?<!\S)\S{{1,{WIDTH}}}+\s*+|(?<=\S{{{WIDTH}}})(?=.{{{WIDTH}}})\S)"
+    ).alias("items"))
     return F.array_compact(F.array(
         F.when(length.between(WIDTH, WIDTH + (SHORT - WIDTH + 1) / similarity), every), F.when(~short, words)))
 
@@ -74,17 +76,16 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
         return _sets(lines["line"], lines["id"], similarity)
 
     lines = _lines(documents)
-    signed = saved(lines.select("key", "doc_id", "number", "id", F.transform(
-        sets_of(lines), lambda own: F.struct(own["id"].alias("id"), _bands(own["items"]).alias("bands"))).alias("signatures")),
-        "line-signatures")
     place = F.struct("doc_id", "number", "key")
-    classes = saved(signed.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                             F.first("signatures").alias("signatures")), "line-classes")
+    distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("line").alias("line"))
+    classes = saved(distinct.select("id", "first", "n", "line", F.transform(
+        sets_of(distinct), lambda own: F.struct(own["id"].alias("id"), _bands(own["items"]).alias("bands"))).alias("signatures")),
+        "line-classes")
     members = shared_buckets(classes.select(F.inline("signatures")).select(F.explode("bands").alias("bucket"), "id"),
                              "line-candidates")
     twins = classes.where(F.size("signatures") == 2).select("id", F.bitwise_not("id"))
     compared = members.select(F.explode(F.array("id", F.bitwise_not("id"))).alias("id")).distinct()
-    candidates = lines.select("id", "line").join(compared, "id", "left_semi").dropDuplicates(["id"])
+    candidates = classes.select("id", "line").join(compared, "id", "left_semi")
     sets = saved(candidates.select(F.inline(sets_of(candidates))), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
     linked = classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")
     repeated = linked.join(kept, "component").select("id", "kept")
-    return signed.join(repeated, "id").where(place != F.col("kept")).select("key", "number")
+    return lines.join(repeated, "id").where(place != F.col("kept")).select("key", "number")
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

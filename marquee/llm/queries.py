@@ -86,7 +86,7 @@ def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again."""
-    return repeats.without_repeats(read_table(spark, sf_dir, "documents")).drop("text")
+    return repeats.without_repeats(read_table(spark, sf_dir, "documents"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
