@@ -21,8 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that repeat an earlier line go; every document stays, if need be with an empty text."""
-    shorter = line_duplicates.drop_repeated_lines(docs).drop("n_removed")
+    """Lines that repeat an earlier line go, and documents of which nothing else is left."""
+    shorter = line_duplicates.drop_repeated_lines(docs)
+    shorter = shorter.where(F.col("text").isNull() | (F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return shorter.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
