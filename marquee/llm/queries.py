@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    centroids,
     decontamination,
+    filter_audit,
     languages,
     line_duplicates,
     near_duplicates,
     packing,
     quality,
     repeats,
+    shingle_join,
     toxicity,
     url_rules,
     warc,
@@ -125,3 +128,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = documents.select("doc_id", "text", "lang", F.nullif("page.markup", F.lit("")).alias("markup"),
                              F.nullif("page.suffix", F.lit("")).alias("suffix"), F.coalesce("site", "source").alias("host"))
     return languages.identify_languages(texts, ~held_out()).withColumn("held_out", held_out())
+
+
+def similar_document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The component of similar texts that every document belongs to."""
+    return shingle_join.similar_text_components(read_table(spark, sf_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in all orders of the filters."""
+    counts = filter_audit.failure_counts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return filter_audit.audit_orders(counts)
+
+
+def clustered_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
