@@ -17,6 +17,8 @@ from marquee.llm.storage import saved
 BLOCK, BLOCK_ITEMS = 512, 1 << 17
 #: 64-bit words of the bit map that stands for a set when a pair is ruled out.
 WORDS = 4
+#: Bits of the map that tells which texts may be needed again; 8 MB, whatever the size of the corpus.
+MAP_BITS = 1 << 26
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -76,6 +78,21 @@ def shared_buckets(members: DataFrame, name: str) -> DataFrame:
     return saved(shared.join(shared.groupBy("id").agg(F.sum("n").alias("central")), "id").select("bucket", "id", "central"), name)
 
 
+def documents_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``.
+
+    Texts would all be shuffled by a join, so most of the others are first left out with a bit map of
+    hashed ids. Its size is fixed; if it is nearly full, it lets more of them through to the join.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    maps = ids.groupBy(F.bitmap_bucket_number(bit).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = documents.withColumn("map", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "map").where(
+        byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))) > 0)
+    return likely.select(documents.columns).join(ids, "doc_id", "left_semi")
+
+
 def _bit_map(items: Column) -> Column:
     """``WORDS`` numbers in which each element flips one bit.
 

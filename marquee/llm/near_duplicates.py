@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee._shipping import ship_by_value
 from marquee.llm.hashing import hash_windows, hash_words, letter_codes, mixed, text_blocks
-from marquee.llm.linking import link_buckets, shared_buckets
+from marquee.llm.linking import documents_with, link_buckets, shared_buckets
 from marquee.llm.storage import saved
 
 ship_by_value(__name__)
@@ -131,7 +131,7 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
     keys = F.array(*[F.xxhash64(F.substring("registers", 1 + 2 * rows * k, 2 * rows), F.lit(k)) for k in range(bands)])
     members = shared_buckets(classes.select(F.explode(keys).alias("bucket"), "id"), "candidates")
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = saved(documents.join(candidates, "doc_id", "left_semi")
+    sets = saved(documents_with(documents, candidates)
                  .select(F.col("doc_id").alias("id"), _shingles(F.col("text"), shingle).alias("items")), "shingle-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:

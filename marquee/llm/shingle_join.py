@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee._shipping import ship_by_value
 from marquee.llm.hashing import mixed
-from marquee.llm.linking import connected_components, shared_buckets
+from marquee.llm.linking import connected_components, documents_with, shared_buckets
 from marquee.llm.near_duplicates import shingle_sets
 from marquee.llm.storage import saved
 
@@ -179,7 +179,7 @@ def similar_text_components(documents: DataFrame, shingle: int = SHINGLE, simila
     classes = saved(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                  F.first("bands").alias("bands")), "shingle-classes")
     members = shared_buckets(classes.select(F.explode("bands").alias("bucket"), "id").distinct(), "shingle-buckets")
-    sets = saved(documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+    sets = saved(documents_with(documents, members.select(F.col("id").alias("doc_id")).distinct()).select(
         F.col("doc_id").alias("id"), _sets(F.col("text"), shingle).alias("items")).where(F.size("items") > 0), "shingle-sets")
 
     of_bucket = members.groupBy("bucket").agg(F.max_by("id", F.struct("central", "id")).alias("lead"))
