@@ -19,13 +19,19 @@ def format_currency(c: Column) -> Column:
 
     ``format_number`` rounds half-even on the exact binary value, matching Python's
     ``'{:,.2f}'`` formatting. From 1e14 on it would see too few digits of the value, so the whole
-    units, as a 64-bit number, and the cents are written separately there.
+    units and the cents are written separately there. From 2**63 on values are whole; their digits come
+    from two 60-bit halves, up to 2**120, which is longer than any stored text.
     """
     size = F.abs(c)
     whole = c.cast("bigint")
     cents = F.bround((size - F.abs(whole)) * 100).cast("int").cast("string")
     apart = F.concat(F.format_number(whole, 0), F.lit("."), F.lpad(cents, 2, "0"))
-    return F.concat(F.lit("$"), F.when((size >= 1e14) & (size < 2.0 ** 63), apart).otherwise(F.format_number(c, 2)))
+    half = F.lit(2.0 ** 60)
+    high = F.floor(size / half)
+    exact = high.cast("decimal(19,0)") * F.lit(2 ** 60).cast("decimal(19,0)") + (size - high * half).cast("decimal(19,0)")
+    large = F.concat(F.when(c < 0, "-").otherwise(""), F.format_number(exact, 2))
+    text = F.when(size < 1e14, F.format_number(c, 2)).when(size < 2.0 ** 63, apart).when(size < 2.0 ** 120, large)
+    return F.concat(F.lit("$"), text.otherwise(F.format_number(c, 2)))
 
 
 def strip_currency(c: Column) -> Column:

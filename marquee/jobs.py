@@ -14,7 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import constraints
-from marquee.plans import estimates, feed_quality, learning, loads, merges, refresh, reports, summaries
+from marquee.plans import (
+    details,
+    estimates,
+    feed_quality,
+    history,
+    learning,
+    loads,
+    merges,
+    refresh,
+    reports,
+    summaries,
+    withdrawal,
+)
 from marquee.session import scratch_path
 from marquee.sources import jdbc, landing, tables
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
@@ -52,6 +64,31 @@ def genres_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, loads.genres_load(_feed(spark, data_dir)).table, constraints.GENRES)
 
 
+def details_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = details.details_load(_feed(spark, data_dir))
+    folder = scratch_path(spark, "details_quarantine")
+    _log.info("%d detail cells set aside in %s", tables.write_quarantine(spark, result.rejects, folder), folder)
+    return _stored(spark, result.table, constraints.DETAILS)
+
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, history.movie_history(_feed(spark, data_dir)), constraints.HISTORY)
+
+
+def withdraw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both tables, then take back the export file with most column-shifted lines."""
+    feed = _feed(spark, data_dir)
+    movies_dir, genres_dir = scratch_path(spark, "tbl_movies"), scratch_path(spark, "tbl_genres")
+    tables.replace_table(spark, loads.movies_load(feed).table, movies_dir, constraints.MOVIES)
+    tables.replace_table(spark, loads.genres_load(feed).table, genres_dir, constraints.GENRES)
+    return withdrawal.withdraw_export(spark, feed, withdrawal.most_shifted_file(feed), movies_dir, genres_dir)
+
+
+def franchise_sequels(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = _feed(spark, data_dir)
+    return details.franchise_sequels(loads.movies_load(feed).table, details.details_load(feed, schemas=details.DETAILS[:1]).table)
+
+
 def normalize_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalize_raw_feed(_feed(spark, data_dir))
 

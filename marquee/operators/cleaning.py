@@ -87,9 +87,13 @@ def violates_movie_constraints() -> F.Column:
     )
 
 
-def to_movie_rows(winners: DataFrame) -> DataFrame:
-    """Stored movie columns of surviving lines: 32-bit floats, formatted 64-bit profit."""
+def to_movie_rows(winners: DataFrame, keep=()) -> DataFrame:
+    """Stored movie columns of surviving lines: 32-bit floats, formatted 64-bit profit.
+
+    The lines' columns named in ``keep`` come first.
+    """
     return winners.select(
+        *keep,
         id_number(F.col("id")).try_cast("int").alias("id_movies"),
         F.col("title"),
         F.col("_revenue").cast("float").alias("revenue"),

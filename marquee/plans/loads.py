@@ -84,6 +84,23 @@ def movie_rejects(feed: DataFrame, order=FEED_ORDER) -> DataFrame:
     return marked.select(*order, "id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def winning_lines(feed: DataFrame, extra=(), order=FEED_ORDER) -> DataFrame:
+    """Per id its first valid line, with the line's key, typed values and ``extra`` raw columns.
+
+    ``_stored`` tells whether the movies table can hold it; a winner that it can't hold still keeps
+    later lines of its id out.
+    """
+    columns = (*MOVIE_FIELDS, *extra)
+    winners = _first_survivors(classify_movie_lines(_lines(feed, columns, order, distinct=False)), order)
+    return winners.withColumn("_stored", ~violates_movie_constraints())
+
+
+def deciding_genre_lines(feed: DataFrame, order=FEED_ORDER) -> DataFrame:
+    """Per numeric id the first line with a genre cell, parsed, with the ``reason`` it is set aside for."""
+    candidates = genre_candidates(_lines(feed, ("id", "genres"), order, distinct=False))
+    return with_parsed_genres(first_per_key(candidates, ["_id_key"], order)).withColumn("reason", genre_movie_reason())
+
+
 def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER) -> LoadResult:
     """Clean the raw feed into the movies table: first valid line per id wins.
 
@@ -92,9 +109,7 @@ def movies_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER)
     Copies of a line need no separate pass: the first-per-id step keeps one line per id whatever
     the number of copies, and its partial group limit runs before the shuffle.
     """
-    classified = classify_movie_lines(_lines(feed, MOVIE_FIELDS, order, distinct=False))
-    winners = _first_survivors(classified, order)
-    table = to_movie_rows(winners.where(~violates_movie_constraints()))
+    table = to_movie_rows(winning_lines(feed, order=order).where("_stored"))
     result = LoadResult(table, lambda: movie_rejects(feed, order))
     if on_error == "fail":
         bad = result.rejects.where(F.col("reason").isin(list(BAD_ROW_STEPS)))
@@ -112,9 +127,7 @@ def genres_load(feed: DataFrame, on_error: str = "quarantine", order=FEED_ORDER)
     Per numeric id the first usable line in feed order decides the genre set. The list parser runs
     after the first-per-id step, so only the deciding lines are parsed.
     """
-    candidates = genre_candidates(_lines(feed, ("id", "genres"), order, distinct=False))
-    winners = first_per_key(candidates, ["_id_key"], order)
-    judged = with_parsed_genres(winners).withColumn("reason", genre_movie_reason())
+    judged = deciding_genre_lines(feed, order)
     table = explode_genres(judged)
     rejects = judged.where(F.col("reason").isNotNull()).select(*order, "id", "reason")
     if on_error == "fail":
