@@ -127,6 +127,10 @@ def best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_movie_per_genre(_genres(spark, data_dir), _movies(spark, data_dir))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.similar_movies(_feed(spark, data_dir))
+
+
 def top_k_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_k_movies_per_genre(_genres(spark, data_dir), _movies(spark, data_dir))
 

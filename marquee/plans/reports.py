@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.money import profit_cents, whole_dollars, whole_units
+from marquee.functions.patterns import id_number
+from marquee.operators.neighbours import nearest_texts
 from marquee.operators.ordering import top_k, top_per_group
+from marquee.plans.loads import winning_lines
 
 MOVIE_COLUMNS = ("id_movies", "title", "revenue", "budget", "release_date", "vote_average", "vote_count", "lucro")
 
@@ -85,6 +88,13 @@ def top_k_movies_per_genre(genres: DataFrame, movies: DataFrame, k: int = 3, min
     )
 
 
+def similar_movies(feed: DataFrame, k: int = 10) -> DataFrame:
+    """For every movie, the ``k`` others whose overviews use the most similar words."""
+    movies = winning_lines(feed, extra=("overview",)).where("_stored AND overview IS NOT NULL")
+    found = nearest_texts(movies.select(id_number(F.col("id")).alias("id"), F.col("overview").alias("text")), k)
+    return found.select(F.col("id").cast("int").alias("id_movies"), "rank", F.col("other").cast("int").alias("similar_id"), "similarity")
+
+
 def best_movie_per_genre(genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre, the best-rated joined movie; ties go to more votes, then the smaller id."""
     joined = movie_genre_join(genres, movies)
