@@ -17,8 +17,8 @@ from marquee.llm.storage import saved
 BLOCK, BLOCK_ITEMS = 512, 1 << 17
 #: 64-bit words of the bit map that stands for a set when a pair is ruled out.
 WORDS = 4
-#: Bits of the map that tells which texts may be needed again; 8 MB, whatever the size of the corpus.
-MAP_BITS = 1 << 26
+#: Bits of the map that tells which texts may be needed again; 4 MB, whatever the size of the corpus.
+MAP_BITS = 1 << 25
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -79,7 +79,7 @@ def shared_buckets(members: DataFrame, name: str) -> DataFrame:
 
 
 def documents_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``.
+    """The documents whose ``doc_id`` is in ``ids``, which holds each once.
 
     Texts would all be shuffled by a join, so most of the others are first left out with a bit map of
     hashed ids. Its size is fixed; if it is nearly full, it lets more of them through to the join.
@@ -90,7 +90,8 @@ def documents_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = documents.withColumn("map", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "map").where(
         byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))) > 0)
-    return likely.select(documents.columns).join(ids, "doc_id", "left_semi")
+    # A semi join would be moved below the map, and all texts be shuffled after all.
+    return likely.select(documents.columns).join(ids, "doc_id")
 
 
 def _bit_map(items: Column) -> Column:
