@@ -28,7 +28,7 @@ from marquee.plans import (
     withdrawal,
 )
 from marquee.session import scratch_path
-from marquee.sources import jdbc, landing, tables
+from marquee.sources import landing, tables
 from marquee.sources.feed import normalize_raw_feed as _normalize_raw_feed
 from marquee.sources.feed import read_table
 
@@ -292,31 +292,43 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_all(spark, read_table(spark, data_dir, "fetch_attempts"), warehouse)
 
 
-def _embedded_database(spark: SparkSession) -> str:
-    # An in-memory database inside the Spark JVM: reachable from executors in local mode only.
+def _database(spark: SparkSession) -> str:
+    """The JDBC address named by the session's ``spark.marquee.jdbc.url``.
+
+    Without one, local sessions use an in-memory database inside their own process.
+    """
+    url = spark.conf.get("spark.marquee.jdbc.url", None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.marquee.jdbc.url is not set; name a database that all executors reach")
     return f"jdbc:derby:memory:marquee_{uuid.uuid4().hex};create=true"
 
 
 def movies_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table = loads.movies_load(_feed(spark, data_dir)).table
-    return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_movies",
-                               constraints.MOVIES, jdbc.MOVIES_TARGET)
+    return refresh.jdbc_export(spark, table, _database(spark), "tbl_movies", constraints.MOVIES)
 
 
 def genres_jdbc_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table = loads.genres_load(_feed(spark, data_dir)).table
-    return refresh.jdbc_export(spark, table, _embedded_database(spark), "tbl_genres",
-                               constraints.GENRES, jdbc.GENRES_TARGET)
+    return refresh.jdbc_export(spark, table, _database(spark), "tbl_genres", constraints.GENRES)
 
 
 # Merges with the stored tables.
 
 def movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merges.movies_upsert(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)
+    """Merge a fresh load into the stored movies and commit the result; returns its rows with their change."""
+    merged = tables.computed_once(merges.movies_upsert(
+        _movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table), "merged-movies")
+    _stored(spark, merged.drop("change"), constraints.MOVIES)
+    return merged
 
 
 def genres_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merges.genres_upsert(_genres(spark, data_dir), loads.genres_load(_feed(spark, data_dir)).table)
+    """Merge a fresh load into the stored bridge table and commit the result."""
+    new = tables.computed_once(loads.genres_load(_feed(spark, data_dir)).table, "new-genres")  # used twice
+    return _stored(spark, merges.genres_upsert(_genres(spark, data_dir), new), constraints.GENRES)
 
 
 def movies_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,7 @@ def test_very_long_quoted_id():
 def test_export_stops_before_cutting_text(spark):
     movies = _movies(spark, [(1, "x" * 300, 2.0, 1.0, "01/01/2001", 5.0, 9, "$1.00")])
     with pytest.raises(jdbc.ExportError, match="title"):
-        jdbc.export_table(spark, movies, "jdbc:derby:memory:limits;create=true", "tbl_movies", constraints.MOVIES,
-                          jdbc.MOVIES_TARGET)
+        jdbc.export_table(spark, movies, "jdbc:derby:memory:limits;create=true", "tbl_movies", constraints.MOVIES)
 
 
 def test_fetched_file_can_be_landed(spark, scratch):

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import jobs
 from marquee.operators import constraints
 from marquee.plans import loads, refresh
 from marquee.sources import jdbc, landing, tables
@@ -110,15 +111,45 @@ def test_constraint_report_counts(spark):
 def test_jdbc_export_replaces_rows_in_one_transaction(spark, scratch):
     url = f"jdbc:derby:memory:marquee_test_{abs(hash(scratch))};create=true"
     first = spark.createDataFrame([(1, "A", 10), (2, None, 10)], "id_genres int, name_genres string, id_movies int")
-    assert jdbc.export_table(spark, first, url, "tbl_genres", constraints.GENRES, jdbc.GENRES_TARGET) == 2
+    assert jdbc.export_table(spark, first, url, "tbl_genres", constraints.GENRES) == 2
     second = spark.createDataFrame([(3, "C", 11)], "id_genres int, name_genres string, id_movies int")
-    jdbc.export_table(spark, second, url, "tbl_genres", constraints.GENRES, jdbc.GENRES_TARGET)
-    back = jdbc.read_table(spark, url, "tbl_genres", jdbc.GENRES_TARGET).collect()
+    jdbc.export_table(spark, second, url, "tbl_genres", constraints.GENRES)
+    back = jdbc.read_table(spark, url, "tbl_genres", constraints.GENRES).collect()
     assert sorted(map(tuple, back)) == [(3, "C", 11)]
     duplicate = spark.createDataFrame([(4, "D", 12), (4, "D", 12)], "id_genres int, name_genres string, id_movies int")
     with pytest.raises(jdbc.ExportError):
-        jdbc.export_table(spark, duplicate, url, "tbl_genres", constraints.GENRES, jdbc.GENRES_TARGET)
-    assert sorted(map(tuple, jdbc.read_table(spark, url, "tbl_genres", jdbc.GENRES_TARGET).collect())) == [(3, "C", 11)]
+        jdbc.export_table(spark, duplicate, url, "tbl_genres", constraints.GENRES)
+    assert sorted(map(tuple, jdbc.read_table(spark, url, "tbl_genres", constraints.GENRES).collect())) == [(3, "C", 11)]
+
+
+def test_export_statements_suit_the_database(spark):
+    create, empty, fill = jdbc.replace_statements(spark, "jdbc:mysql://db.invalid/films", "tbl_movies", "new_rows", constraints.MOVIES)
+    assert " ".join(create.split()).replace(" ,", ",") == (
+        "CREATE TABLE `tbl_movies` (`id_movies` INTEGER NOT NULL, `title` VARCHAR(255), `revenue` FLOAT, `budget` FLOAT, "
+        "`release_date` VARCHAR(15), `vote_average` FLOAT, `vote_count` INTEGER, `lucro` VARCHAR(50), PRIMARY KEY (`id_movies`))")
+    assert empty == "DELETE FROM `tbl_movies`"
+    names = "`id_movies`, `title`, `revenue`, `budget`, `release_date`, `vote_average`, `vote_count`, `lucro`"
+    assert fill == f"INSERT INTO `tbl_movies` ({names}) SELECT {names} FROM `new_rows`"
+    assert jdbc.replace_statements(spark, "jdbc:derby:memory:x", "t", "s", constraints.GENRES)[1] == 'DELETE FROM "t"'
+
+
+def test_movies_with_negative_vote_counts_are_exported(spark, scratch):
+    url = f"jdbc:derby:memory:marquee_votes_{abs(hash(scratch))};create=true"
+    rows = [(i, "Éa", 1.5, 0.5, "01/01/2000", 5.5, -i, "$1.00") for i in range(1, 40)]  # made-up movies
+    frame = constraints.MOVIES.conform(spark.createDataFrame(rows, [name for name, _ in constraints.MOVIES.columns]))
+    assert jdbc.export_table(spark, frame, url, "tbl_movies", constraints.MOVIES) == 39
+    back = jdbc.read_table(spark, url, "tbl_movies", constraints.MOVIES, partitions=3)
+    assert back.rdd.getNumPartitions() == 3 and sorted(map(tuple, back.collect())) == rows
+
+
+def test_upserts_store_what_they_return(spark, sf001, monkeypatch):
+    stored = {}
+    real = tables.replace_table
+    monkeypatch.setattr(tables, "replace_table", lambda s, df, folder, spec: stored.setdefault(spec.name, folder) and real(s, df, folder, spec))
+    movies = jobs.movies_upsert(spark, sf001)
+    assert set(map(tuple, tables.read_stored(spark, stored["tbl_movies"]).collect())) == {tuple(r)[:8] for r in movies.collect()}
+    genres = jobs.genres_upsert(spark, sf001)
+    assert tables.read_stored(spark, stored["tbl_genres"]).count() == genres.count() > 0
 
 
 def test_genres_fail_mode_aborts(spark):
