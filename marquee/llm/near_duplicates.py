@@ -117,15 +117,18 @@ def _estimate(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Arr
 
 def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY,
                            bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    ``text_key`` is the text's 64-bit hash, which tells rows with the same id apart.
 
     ``component_id`` is the smallest id among the documents that can be reached over links; only that
     document is kept. Null, empty and blank texts, and rows without an id, are linked with nothing and
     kept. Rows that repeat an id belong to the component of their own text.
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    sketches = saved(documents.select("doc_id", _sketches(F.col("text"), shingle, bands * rows).alias("s"))
-                     .select("doc_id", "s.*"), "sketches")
+    sketches = saved(documents.select("doc_id", F.xxhash64("text").alias("text_key"),
+                                      _sketches(F.col("text"), shingle, bands * rows).alias("s"))
+                     .select("doc_id", "text_key", "s.*"), "sketches")
     classes = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "classes")
     keys = F.array(*[F.xxhash64(F.substring("registers", 1 + 2 * rows * k, 2 * rows), F.lit(k)) for k in range(bands)])
@@ -149,7 +152,7 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
     of_class = classes.select("set_key", "id").join(labels, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     placed = sketches.join(of_class, "set_key", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_key", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
@@ -157,7 +160,9 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = SHINGLE, similar
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """The documents kept by ``near_duplicate_classes``, with all of their columns.
 
-    Of rows that are equal in id and set, all stay.
+    Rows that repeat an id are judged by their own text. Of rows that are equal in id and set, all stay.
     """
-    dropped = near_duplicate_classes(documents, **settings).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    dropped = near_duplicate_classes(documents, **settings).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    own_key = F.xxhash64(documents["text"].cast("string"))
+    return documents.join(dropped, (documents["doc_id"] == dropped["_id"]) & (own_key == dropped["_key"]), "left_anti")

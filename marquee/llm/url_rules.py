@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import saved
 
 BAD = "label:bad"
-MIN_PAGES = 10
+#: A rule must hold for this many labelled pages and this share of them. The share bounds the number of
+#: frequent tokens, which Spark's FP-growth lists in one place.
+MIN_PAGES, MIN_SHARE = 10, 1e-4
 MIN_CONFIDENCE = 0.6
 
 
@@ -41,17 +43,35 @@ def tokens(url: Column) -> Column:
     return F.array_except(found, F.array(F.lit("host:"), F.lit("path:")))
 
 
-def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def _baskets(labelled: DataFrame, min_pages: float) -> DataFrame:
+    """The frequent tokens of each labelled address as ``items``, with ``BAD`` if it is labelled so.
+
+    Tokens that occur in exactly the same addresses say the same, and all of their combinations would be
+    frequent. Only the first of them stays, so that a long common path does not multiply the rules.
+    """
+    pages = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("page"), tokens(F.col("url")).alias("tokens"), "bad"), "url-tokens")
+    spread = pages.select("page", F.explode("tokens").alias("token"))
+    places = spread.groupBy("token").agg(F.count("*").alias("n"), *[
+        F.bit_xor(F.xxhash64("page", F.lit(seed))).alias(f"place_{seed}") for seed in (0, 1)]).where(F.col("n") >= min_pages)
+    first = places.groupBy("n", "place_0", "place_1").agg(F.min("token").alias("token")).select("token")
+    items = spread.join(first, "token").groupBy("page").agg(F.collect_list("token").alias("items"))
+    bad = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    found = F.coalesce("items", F.array().cast("array<string>"))
+    return pages.join(items, "page", "left").select(F.concat(found, bad).alias("items"))
+
+
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE,
+               min_share: float = MIN_SHARE) -> DataFrame:
     """Token combinations that mark bad addresses: ``tokens``, ``indexed``, ``confidence``, ``pages``.
 
     ``labelled`` has ``url`` and the boolean ``bad``. Of nested combinations only the smallest stay,
     unless a larger one is more reliable.
     """
-    found = labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(tokens(F.col("url")).alias("tokens"), "bad")
-    baskets = saved(found.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
-                                 .alias("items")), "url-baskets")
-    total = baskets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, min_pages / max(total, 1)),
+    total = labelled.where("url IS NOT NULL AND bad IS NOT NULL").count()
+    needed = max(min_pages, min_share * total)
+    baskets = saved(_baskets(labelled, needed), "url-baskets")
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, needed / max(total, 1)),
                      minConfidence=min_confidence).fit(baskets)
     rules = saved(model.associationRules.where(F.col("consequent")[0] == BAD).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", (F.col("support") * total).cast("long").alias("pages")),

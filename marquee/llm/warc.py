@@ -28,8 +28,11 @@ from marquee.session import scratch_path
 
 ship_by_value(__name__)
 
-#: Records in one archive file; reading one takes memory for its whole content.
-FILE_RECORDS = 5_000
+#: Records in one archive file. Reading one takes memory for its whole content, and Spark reads no file
+#: above 2 GB as a whole, which is 2 MB a record.
+FILE_RECORDS = 1_000
+#: Index entries that one task merges, about.
+RANGE_ENTRIES = 50_000
 
 _ENTRY = pa.schema([
     ("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()), ("payload_bytes", pa.int64()),
@@ -50,8 +53,8 @@ def warc_records(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
     """One column ``value``: the text of each capture's record.
 
     ``captures`` has ``page_id``, ``url``, ``html`` and the time ``captured_at``. Null payloads are
-    empty, null addresses become empty ones. Payloads of fewer than ``min_bytes`` bytes are always
-    stored in full.
+    empty, null addresses become empty ones. Payloads of fewer than ``min_bytes`` bytes and those of
+    captures without an id are always stored in full.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = captures.select("page_id", "url", "captured_at", body.alias("body"), F.octet_length(body).alias("size"),
@@ -66,13 +69,13 @@ def warc_records(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
                     F.col("size").cast("string"), F.lit(end + end))
     head = F.concat(
         F.lit(f"WARC/1.1{end}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"{end}WARC-Record-ID: <urn:capture:"), F.col("page_id").cast("string"), F.lit(">"),
+        F.lit(f"{end}WARC-Record-ID: <urn:capture:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"),
         F.when(revisit, F.concat(
             F.lit(f"{end}WARC-Refers-To: <urn:capture:"), F.col("response_id").cast("string"),
             F.lit(f">{end}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
                ).otherwise(""),
         F.lit(f"{end}WARC-Target-URI: "), F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), F.lit("")),
-        F.lit(f"{end}WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(f"{end}WARC-Date: "), F.coalesce(F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("")),
         F.lit(f"{end}WARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit(f"{end}Content-Type: application/http; msgtype=response{end}Content-Length: "),
         (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))).cast("string"), F.lit(end + end))
@@ -89,6 +92,12 @@ def write_archives(captures: DataFrame, path: str, min_bytes: int = 0, compressi
 _FIELD = re.compile(rb"^([A-Za-z-]+): (.*?)\r?$", re.M)
 
 
+def _place(entry: tuple) -> tuple:
+    """What an entry is ordered by: address, time, id; those without a time or an id come first."""
+    key, time, page_id = entry[:3]
+    return key, "" if time is None else time, page_id is not None, page_id or 0
+
+
 def url_key(url: str) -> str:
     """An address in sortable form: the host's parts from the last to the first, then the path."""
     host, _, path = url.partition("://")[2].partition("/")
@@ -114,15 +123,15 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in zip(*(column.to_pylist() for column in batch.columns)):
             run = []
             for number, (head, http, payload) in enumerate(read_records(content)):
-                refers = head.get(b"WARC-Refers-To")
+                refers, own_id = head.get(b"WARC-Refers-To"), head[b"WARC-Record-ID"][13:-1]
                 size, digest = int(http[b"Content-Length"]), head[b"WARC-Payload-Digest"][5:].decode()
                 if head[b"WARC-Type"] == b"response" and (size, digest) != (
                         len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()):
                     raise ValueError(f"{name}, record {number}: the payload does not match its headers")
-                run.append((url_key(head[b"WARC-Target-URI"].decode()), head[b"WARC-Date"].decode(),
-                            int(head[b"WARC-Record-ID"][13:-1]), size, digest, head[b"WARC-Type"].decode(),
+                run.append((url_key(head[b"WARC-Target-URI"].decode()), head[b"WARC-Date"].decode() or None,
+                            int(own_id) if own_id else None, size, digest, head[b"WARC-Type"].decode(),
                             refers and int(refers[13:-1]), name, number))
-            run.sort(key=lambda entry: entry[:3])
+            run.sort(key=_place)
             if run:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*run), _ENTRY.types)],
                                                  schema=_ENTRY)
@@ -141,7 +150,7 @@ class LoserTree:
 
     def _before(self, a: int, b: int) -> bool:
         x, y = self.heads[a], self.heads[b]
-        return y is None or (x is not None and (x[:3], a) < (y[:3], b))
+        return y is None or (x is not None and (_place(x), a) < (_place(y), b))
 
     def _play(self, winner: int, filling: bool = False) -> None:
         node = (winner + len(self.heads)) // 2
@@ -169,7 +178,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in zip(*(column.to_pylist() for column in batch.columns)):
             runs.setdefault(entry[7], []).append(entry)
     for run in runs.values():  # fetched blocks may arrive in any order; sorted stretches sort in one pass
-        run.sort(key=lambda entry: entry[:3])
+        run.sort(key=_place)
     merged = list(LoserTree(list(runs.values())))
     for at in range(0, len(merged), 10_000):
         columns = zip(*merged[at:at + 10_000])
@@ -185,7 +194,8 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     runs = saved(files.mapInArrow(_entries, _ENTRY_DDL), "capture-runs")
     # All three keys decide the range, so that even one address with very many captures is split.
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merged, _ENTRY_DDL)
+    ranges = 1 + runs.count() // RANGE_ENTRIES
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(_merged, _ENTRY_DDL)
 
 
 def archive_pages(pages: DataFrame, captured_at: Column, min_bytes: int = 0) -> DataFrame:

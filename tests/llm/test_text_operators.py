@@ -158,6 +158,12 @@ def test_near_duplicates(documents):
     assert near_duplicates.near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark):
+    rows = [(1, BASE), (2, BASE), (2, _text(9, 90)), (3, _text(9, 90) + " end"), (None, BASE)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[2], rows[4]], key=repr)
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(3)
     factors = near_duplicates.mixed(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
@@ -231,6 +237,16 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(pages.limit(0), F.timestamp_seconds(F.col("page_id"))).count() == 0
 
 
+def test_captures_without_id_or_time(spark):
+    pages = spark.createDataFrame([(None, "http://a.example/x", "same"), (None, "http://a.example/x", "same"),
+                                   (7, "http://a.example/x", "same"), (8, None, "same"), (None, None, None)],
+                                  "page_id bigint, url string, html string")
+    got = warc.archive_pages(pages, F.timestamp_seconds(F.col("page_id"))).collect()
+    assert [(r["page_id"], r["captured_at"], r["record_type"], r["refers_to"]) for r in got] == [
+        (None, None, "response", None), (8, "1970-01-01T00:00:08Z", "response", None),
+        (None, None, "response", None), (None, None, "response", None), (7, "1970-01-01T00:00:07Z", "revisit", 8)]
+
+
 @pytest.mark.parametrize("damage", [lambda data: data.replace(b"<p>", b"<b>"), lambda data: data[:-6]])
 def test_damaged_archives_raise(spark, damage):
     # The archive is damaged on purpose: one letter of the page differs, or its end is missing.
@@ -268,6 +284,17 @@ def test_url_rules(spark):
     assert (got[1]["host"], got[1]["path"], got[4]["host"]) == ("s1.example.net", "/bets/9", "")
 
 
+def test_long_common_paths_are_mined_as_one(spark):
+    # Made-up addresses that share 25 folders, whose combinations alone would be over 33 million rules.
+    folders = "/".join("abcdefghijklmnopqrstuvwxy")
+    rows = [(f"http://bad.example.net/{folders}/{i}", True) for i in range(12)] + [
+        (f"http://good.example.org/{i}", False) for i in range(12)] + [(None, True), ("http://x.example.org/", None)]
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    assert [(r["tokens"], r["confidence"], r["pages"]) for r in url_rules.mine_rules(labelled).collect()] == [
+        (["host:bad.example.net"], 1.0, 12)]
+    assert url_rules.mine_rules(labelled.limit(0)).count() == 0
+
+
 def test_languages(spark):
     # Made-up texts in two invented languages; site and markup decide where the text says nothing.
     rows = [(i, " ".join(random.Random(i).choices(["tion", "ing", "the"] if i % 2 else ["ción", "que", "los"], k=30)),
