@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.linking import link_buckets, shared_buckets
+from marquee.llm.linking import documents_with, link_buckets, shared_buckets
 from marquee.llm.storage import saved
 
 WIDTH = 12
@@ -85,7 +85,7 @@ def _repeated_lines(documents: DataFrame, similarity: float) -> DataFrame:
                              "line-candidates")
     twins = classes.where(F.size("signatures") == 2).select("id", F.bitwise_not("id"))
     compared = members.select(F.explode(F.array("id", F.bitwise_not("id"))).alias("id")).distinct()
-    candidates = classes.select("id", "line").join(compared, "id", "left_semi")
+    candidates = documents_with(classes.select(F.col("id").alias("doc_id"), "line"), compared.toDF("doc_id")).toDF("id", "line")
     sets = saved(candidates.select(F.inline(sets_of(candidates))), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
