@@ -335,6 +335,10 @@ def movies_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.movies_snapshot_diff(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)
 
 
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merges.rating_drift(_movies(spark, data_dir), loads.movies_load(_feed(spark, data_dir)).table)
+
+
 # Learned reports.
 
 def movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

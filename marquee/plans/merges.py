@@ -6,7 +6,7 @@ key is hot. Comparisons are null-safe, and floats compare as their stored 32-bit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import constraints
@@ -70,6 +70,28 @@ def movies_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
+def rating_drift(old: DataFrame, new: DataFrame, min_rating_change: float = 1.0, min_vote_change: int = 1000) -> DataFrame:
+    """Movies in both tables whose rating or vote count changed by more than a threshold.
+
+    Ratings are compared as stored, and their difference is rounded to four decimals. A change from or to
+    a value that is null or not finite is null and exceeds no threshold.
+    """
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(F.col("id_movies").cast("bigint").alias("id_movies"),
+                            F.col("vote_average").cast("float").alias(f"{name}_vote_average"),
+                            F.col("vote_count").cast("int").alias(f"{name}_vote_count"))
+
+    def finite(rating: str) -> Column:
+        return F.when(F.abs(rating) < float("inf"), F.col(rating).cast("double"))
+
+    rating = F.round(finite("new_vote_average") - finite("old_vote_average"), 4)
+    votes = F.col("new_vote_count").cast("bigint") - F.col("old_vote_count")
+    changes = side(old, "old").join(side(new, "new"), "id_movies").select(
+        "id_movies", "old_vote_average", "new_vote_average", rating.alias("rating_change"),
+        "old_vote_count", "new_vote_count", votes.alias("vote_change"))
+    return changes.where((F.abs("rating_change") > min_rating_change) | (F.abs("vote_change") > min_vote_change))
+
+
 def genres_upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Each reloaded movie's genre set replaced by the new one; other movies' rows kept."""
     reloaded = new.select(F.col("id_movies").alias("_id")).distinct()

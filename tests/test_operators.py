@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import first_per_key, number_in_order, top_k_ranked, top_per_group
+from marquee.plans import merges
 
 
 def _rows(n=600, seed=3):
@@ -43,3 +44,12 @@ def test_first_and_top_per_key(spark):
     ranked = top_k_ranked(df, [F.col("v").asc()], 4).collect()
     assert [r["v"] for r in ranked] == sorted(v for _, _, v in rows)[:4]
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4]
+
+
+def test_rating_drift_reports_changes_beyond_the_thresholds(spark):
+    schema = "id_movies int, vote_average float, vote_count int"
+    nan = float("nan")
+    old = spark.createDataFrame([(1, 5.0, 10), (2, 5.0, 10), (3, 5.1, 10), (4, nan, 10), (5, None, 2000), (6, 1.0, 1)], schema)
+    new = spark.createDataFrame([(1, 6.0, 1010), (2, 3.9, 10), (3, 5.1, 1011), (4, 9.0, 10), (5, 9.0, 0), (7, 9.0, 9)], schema)
+    got = {r["id_movies"]: (r["rating_change"], r["vote_change"]) for r in merges.rating_drift(old, new).collect()}
+    assert got == {2: (-1.1, 0), 3: (0.0, 1001), 5: (None, -2000)}
