@@ -27,6 +27,7 @@ from marquee.llm import (
     url_rules,
     warc,
 )
+from marquee.session import checkpoint_root
 
 WORDS = "alpha beta gamma delta épée zeta eta theta iota kappa lambda mu nu xi omikron pi rho sigma tau".split()
 BLANK = "[^\x20\x09-\x0D]+"
@@ -192,6 +193,21 @@ def test_repeated_short_lines_and_lines_without_blanks(spark):
     assert got[1]["text"] == "\n".join(lines) and got[2]["text"] == "\ntop" and got[2]["n_removed"] == 4
 
 
+def test_lines_that_resemble_no_other_are_not_stored(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(20_000)) for _ in range(100)]  # made-up words
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    folder = checkpoint_root(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(where, name)) for where, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    got = _by_id(line_duplicates.drop_repeated_lines(frame))
+    assert [got[i]["text"] for i in range(100)] == texts
+    assert 0 < stored() - before < sum(map(len, texts)) / 2
+
+
 @pytest.mark.parametrize("group", [1, 50_000])
 def test_repeated_passages(documents, group):
     texts = [((i, t or ""), (t or "").encode()) for i, t in ROWS]
