@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -149,6 +150,15 @@ def test_buckets_compare_every_pair(spark, monkeypatch, block):
     assert [got.get(i, i) for i in range(40)] == [i % 7 for i in range(40)]
 
 
+def test_a_large_bucket_of_similar_rows_is_compared_in_good_time(spark):
+    n = linking.BLOCK - 12
+    sets = spark.range(n).select("id", F.array(*[F.lit(i).cast("long") for i in range(5)]).alias("items"))
+    members = sets.select(F.lit(0).alias("bucket"), "id", F.col("id").alias("component"))
+    start = time.monotonic()
+    assert linking.similar_in_buckets(members, sets, 0.8).count() == n * (n - 1) // 2
+    assert time.monotonic() - start < 30  # comparing the links with each other would take minutes
+
+
 def test_near_duplicates(documents):
     got = _by_id(near_duplicates.near_duplicate_classes(documents))
     assert [got[i]["component_id"] for i in range(1, 18)] == [1, 1, 1, 1, 5, 6, 7, 8, 9, 9, 11, 11, 13, 14, 15, 16, 17]
